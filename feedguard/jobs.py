@@ -115,7 +115,11 @@ def top_accounts_limit(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- the mart profile -----------------------------------------------------------------
 
 def mart_staging(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.mart_staging(read_feed(spark, base_dir))
+    """Load the raw feed as the named table ``raw_transactions`` and publish the staging
+    model as the view ``stg_transactions``; returns the view."""
+    read_feed(spark, base_dir).createOrReplaceTempView("raw_transactions")
+    profiles.mart_staging(spark.table("raw_transactions")).createOrReplaceTempView("stg_transactions")
+    return spark.table("stg_transactions")
 
 
 def mart_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,3 +215,109 @@ def derived_field_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ledger_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.ledger_changes(quarantine_clean(spark, base_dir), read_ledger(spark, base_dir))
+
+
+# ---- runs that publish tables ----------------------------------------------------------
+# Each run writes below a new folder in the session's shared folder and returns what it
+# published, read back from storage.
+
+def quarantine_etl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full-refresh primary run: quality report, quarantine CSV, rejected and clean tables."""
+    from feedguard.plans.quarantine import read_clean, run_quarantine_etl
+    from feedguard.session import run_dir
+    from feedguard.sources.schemas import FEED_SCHEMA
+    from feedguard.sources.tables import table_path
+
+    feed = spark.read.schema(FEED_SCHEMA).parquet(table_path(base_dir, "txn_feed"))
+    out = run_dir(spark, "quarantine_etl")
+    run_quarantine_etl(feed, out)
+    return read_clean(spark, out)
+
+
+def quarantine_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the rejected rows as headed CSV (replacing any earlier file) and read it back as text."""
+    import posixpath
+
+    from feedguard.session import run_dir
+    from feedguard.sources import sinks
+    from feedguard.sources.schemas import REJECTED_SCHEMA
+
+    path = posixpath.join(run_dir(spark, "quarantine_csv_export"), "quarantine.csv")
+    sinks.write_text_csv(quarantine_rejected(spark, base_dir), path)
+    return sinks.read_text_csv(spark, path, REJECTED_SCHEMA.fieldNames())
+
+
+def partitioned_clean_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the clean table with one folder per transaction date, replacing the previous export."""
+    import posixpath
+
+    from feedguard.session import run_dir
+    from feedguard.sources import sinks
+    from feedguard.sources.schemas import CLEAN_SCHEMA
+
+    path = posixpath.join(run_dir(spark, "partitioned_clean_export"), "transactions_clean")
+    sinks.export_partitioned(quarantine_clean(spark, base_dir), path, "transaction_date", "transaction_id")
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_SCHEMA.fieldNames())
+
+
+def staged_etl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The primary run as four re-runnable steps with typed hand-offs; returns the published clean table."""
+    from feedguard.plans.staged import read_published_clean, run_staged_etl
+    from feedguard.session import run_dir
+    from feedguard.sources.tables import table_path
+
+    work = run_dir(spark, "staged_etl")
+    run_staged_etl(spark, table_path(base_dir, "txn_feed"), work)
+    return read_published_clean(spark, work)
+
+
+def resumable_delivery_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load deliveries one by one in landing order with a load log; returns the clean table."""
+    from feedguard.plans.resumable import read_loaded_clean, run_resumable_load
+    from feedguard.session import run_dir
+
+    work = run_dir(spark, "resumable_delivery_load")
+    run_resumable_load(spark, read_feed(spark, base_dir), read_manifest(spark, base_dir), work)
+    return read_loaded_clean(spark, work)
+
+
+def incremental_feed_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert the feed's clean rows into a copy of the ledger; returns the merged ledger."""
+    from feedguard.plans import ledger_merge
+    from feedguard.session import run_dir
+
+    work = run_dir(spark, "incremental_feed_merge")
+    ledger_merge.run_incremental_merge(spark, read_feed(spark, base_dir), read_ledger(spark, base_dir), work)
+    import posixpath
+
+    return ledger_merge.read_current(spark, posixpath.join(work, "ledger"))
+
+
+def merged_ledger_daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily KPIs over the ledger with the feed merged in."""
+    merged = ledger.merge_clean_into_ledger(read_ledger(spark, base_dir), quarantine_clean(spark, base_dir))
+    return reports.daily_kpis(merged)
+
+
+def lean_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lean run: publish clean rows and the channel summary, count stages, rank accounts."""
+    from feedguard.plans.profiles import read_lean_clean, run_lean
+    from feedguard.session import run_dir
+
+    out = run_dir(spark, "lean_run")
+    run_lean(spark, read_feed(spark, base_dir), out)
+    return read_lean_clean(spark, out)
+
+
+def mart_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mart build: staging view, fact table, nine assertions stored with the build.
+
+    Failing assertions are recorded, not raised, so the fact is always returned; use
+    ``plans.profiles.build_mart`` directly to fail a build on them.
+    """
+    from feedguard.plans.profiles import build_mart, read_fact
+    from feedguard.session import run_dir
+
+    out = run_dir(spark, "mart_build")
+    build_mart(spark, read_feed(spark, base_dir), out, fail_on_assertion=False)
+    return read_fact(spark, out)

@@ -47,13 +47,19 @@ def flag_name(code: str) -> str:
     return code.lower()
 
 
-def first_arrivals(feed: DataFrame, id_col: str = "transaction_id", order_col: str = "ingest_seq") -> DataFrame:
+def first_arrivals(feed: DataFrame, id_col: str = "transaction_id", order_col: str = "ingest_seq",
+                   prior_arrivals: DataFrame | None = None) -> DataFrame:
     """Ids that occur more than once, with the arrival key of their first row.
 
-    Columns: ``_dup_id`` (the id, null for the null-id group), ``_first_arrival``.
+    ``prior_arrivals`` (id and arrival-key columns) adds rows that arrived before the
+    feed, e.g. earlier deliveries already loaded. Columns: ``_dup_id`` (the id, null for
+    the null-id group), ``_first_arrival``.
     """
+    arrivals = feed.select(id_col, order_col)
+    if prior_arrivals is not None:
+        arrivals = arrivals.unionByName(prior_arrivals.select(id_col, order_col))
     return (
-        feed.groupBy(F.col(id_col).alias("_dup_id"))
+        arrivals.groupBy(F.col(id_col).alias("_dup_id"))
         .agg(F.min(order_col).alias("_first_arrival"), F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)
         .drop("_copies")
@@ -61,9 +67,10 @@ def first_arrivals(feed: DataFrame, id_col: str = "transaction_id", order_col: s
 
 
 def with_duplicate_flag(feed: DataFrame, id_col: str = "transaction_id", order_col: str = "ingest_seq",
-                        flag: str = flag_name(config.DUPLICATE_TRANSACTION_ID)) -> DataFrame:
+                        flag: str = flag_name(config.DUPLICATE_TRANSACTION_ID),
+                        prior_arrivals: DataFrame | None = None) -> DataFrame:
     """Add a boolean column: an earlier-arriving row has the same id (null-safe)."""
-    firsts = first_arrivals(feed, id_col, order_col)
+    firsts = first_arrivals(feed, id_col, order_col, prior_arrivals)
     joined = feed.join(firsts, feed[id_col].eqNullSafe(firsts["_dup_id"]), "left")
     return joined.withColumn(flag, F.coalesce(F.col(order_col) > F.col("_first_arrival"), F.lit(False))).drop(
         "_dup_id", "_first_arrival"
@@ -99,6 +106,7 @@ def tag(
     channel_codes: DataFrame | None = None,
     id_col: str = "transaction_id",
     order_col: str = "ingest_seq",
+    prior_arrivals: DataFrame | None = None,
 ) -> DataFrame:
     """Judge every feed row by the seven rules.
 
@@ -108,8 +116,10 @@ def tag(
 
     ``status_codes`` / ``channel_codes``: optional frames with a ``code`` column that
     replace the fixed accepted values (exact, case-sensitive comparison).
+    ``prior_arrivals``: rows (id, arrival key) that arrived before ``feed``; a feed row
+    repeating one of their ids is a duplicate.
     """
-    df = with_duplicate_flag(feed, id_col, order_col)
+    df = with_duplicate_flag(feed, id_col, order_col, prior_arrivals=prior_arrivals)
     if status_codes is not None:
         df = _join_codes(df, status_codes, "status", "_status_code")
         status_ok = F.col("_status_code").isNotNull()

@@ -157,3 +157,21 @@ LEDGER_CHANGES_SQL = _LEDGER_SQL["ledger_changes"]
 DERIVED_FIELD_CHECK_SQL = _LEDGER_SQL["derived_field_check"]
 CLEAN_SCHEMA_CHECK_SQL = _LEDGER_SQL["clean_schema_check"]
 MERGED_LEDGER_SQL = _LEDGER_SQL["incremental_feed_merge"]
+
+
+def _merged_kpis_sql() -> str:
+    from feedguard.functions.money import duckdb_mean_to_cents
+
+    merged = MERGED_LEDGER_SQL.split("\nSELECT * FROM clean", 1)
+    return merged[0] + """, merged AS (
+SELECT * FROM clean
+UNION ALL
+SELECT """ + ", ".join(CLEAN_COLUMNS) + """ FROM txn_ledger l
+WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.transaction_id IS NOT DISTINCT FROM l.transaction_id)
+)
+SELECT transaction_date, count(*) AS transaction_count, CAST(sum(amount) AS DECIMAL(22,2)) AS total_value,
+  """ + duckdb_mean_to_cents("sum(amount)", "count(amount)") + """ AS avg_transaction_value
+FROM merged GROUP BY transaction_date"""
+
+
+MERGED_LEDGER_DAILY_KPIS_SQL = _merged_kpis_sql()
