@@ -107,6 +107,7 @@ def tag(
     id_col: str = "transaction_id",
     order_col: str = "ingest_seq",
     prior_arrivals: DataFrame | None = None,
+    duplicate_col: str | None = None,
 ) -> DataFrame:
     """Judge every feed row by the seven rules.
 
@@ -118,8 +119,14 @@ def tag(
     replace the fixed accepted values (exact, case-sensitive comparison).
     ``prior_arrivals``: rows (id, arrival key) that arrived before ``feed``; a feed row
     repeating one of their ids is a duplicate.
+    ``duplicate_col``: a boolean column already holding the duplicate rule (computed
+    elsewhere, e.g. from streaming state); no join is made then.
     """
-    df = with_duplicate_flag(feed, id_col, order_col, prior_arrivals=prior_arrivals)
+    dup = flag_name(config.DUPLICATE_TRANSACTION_ID)
+    if duplicate_col is not None:
+        df = feed if duplicate_col == dup else feed.withColumnRenamed(duplicate_col, dup)
+    else:
+        df = with_duplicate_flag(feed, id_col, order_col, prior_arrivals=prior_arrivals)
     if status_codes is not None:
         df = _join_codes(df, status_codes, "status", "_status_code")
         status_ok = F.col("_status_code").isNotNull()
@@ -292,7 +299,7 @@ WITH typed AS (
     CAST(hour(timestamp_value) AS INTEGER) AS transaction_hour,
     dayname(timestamp_value) AS day_of_week,
     isodow(timestamp_value) IN (6, 7) AS is_weekend,
-    coalesce(abs(amount_value) > 10000, false) AS is_high_value
+    coalesce(abs(amount_value) > 10000, false) AS is_high_value, feed_file, landed_at
   FROM tagged WHERE reject_reason = ''
 ), rejected AS (
   SELECT ingest_seq, transaction_id, account_id, transaction_type, channel, amount_value AS amount, currency,
@@ -301,7 +308,7 @@ WITH typed AS (
 )
 """
 
-CLEAN_ROWS_SQL = GATED_FEED_SQL + "SELECT * FROM clean"
+CLEAN_ROWS_SQL = GATED_FEED_SQL + "SELECT * EXCLUDE (feed_file, landed_at) FROM clean"
 REJECTED_ROWS_SQL = GATED_FEED_SQL + "SELECT * FROM rejected"
 REASON_TAGS_SQL = GATED_FEED_SQL + "SELECT ingest_seq, reject_reason, failed_rules FROM tagged"
 

@@ -145,7 +145,7 @@ WITH k(constraint_kind, column_name, violations) AS (
 )
 SELECT constraint_kind, column_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM k""",
         "incremental_feed_merge": G + f"""
-SELECT * FROM clean
+SELECT * EXCLUDE (feed_file, landed_at) FROM clean
 UNION ALL
 SELECT {", ".join(CLEAN_COLUMNS)} FROM txn_ledger l
 WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.transaction_id IS NOT DISTINCT FROM l.transaction_id)""",
@@ -162,9 +162,9 @@ MERGED_LEDGER_SQL = _LEDGER_SQL["incremental_feed_merge"]
 def _merged_kpis_sql() -> str:
     from feedguard.functions.money import duckdb_mean_to_cents
 
-    merged = MERGED_LEDGER_SQL.split("\nSELECT * FROM clean", 1)
+    merged = MERGED_LEDGER_SQL.split("\nSELECT * EXCLUDE (feed_file, landed_at) FROM clean", 1)
     return merged[0] + """, merged AS (
-SELECT * FROM clean
+SELECT * EXCLUDE (feed_file, landed_at) FROM clean
 UNION ALL
 SELECT """ + ", ".join(CLEAN_COLUMNS) + """ FROM txn_ledger l
 WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.transaction_id IS NOT DISTINCT FROM l.transaction_id)

@@ -234,3 +234,10 @@ HIGH_VALUE_TRANSACTIONS_SQL = _SQL["high_value_transactions"]
 HIGH_VALUE_ACCOUNT_MONTHS_SQL = _SQL["high_value_account_months"]
 REJECTS_BY_ACCOUNT_SQL = _SQL["rejects_by_account"]
 TOP_ACCOUNTS_LIMIT_SQL = _SQL["top_accounts_limit"]
+
+# High-value clean rows with the delivery that carried them (the alert stream's final set).
+STREAM_ALERTS_SQL = _SQL["high_value_transactions"].replace(
+    "SELECT transaction_id, account_id, amount, channel, status, transaction_timestamp\nFROM clean",
+    "SELECT transaction_id, account_id, amount, channel, status, transaction_timestamp, feed_file, landed_at\n"
+    "FROM clean",
+)

@@ -51,3 +51,32 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder below the shared folder for one run of a job."""
     return posixpath.join(shared_dir(spark), "feedguard-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by the pandas-backed
+    operators): zip it once into the shared folder and add it with ``addPyFile``."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    marker = "_feedguard_shipped"
+    if getattr(sc, marker, False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    target_dir = posixpath.join(shared_dir(spark), "feedguard-lib", uuid.uuid4().hex[:12])
+    local_zip = None
+    if "://" not in target_dir or target_dir.startswith("file:"):
+        os.makedirs(target_dir.replace("file:", ""), exist_ok=True)
+        local_zip = posixpath.join(target_dir.replace("file:", ""), "feedguard.zip")
+    else:
+        local_zip = os.path.join(tempfile.mkdtemp(prefix="feedguard-zip-"), "feedguard.zip")
+    with zipfile.ZipFile(local_zip, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(local_zip)
+    setattr(sc, marker, True)

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming: the gate and its reports kept current as deliveries land."""

@@ -1,0 +1,44 @@
+"""Stateful duplicate detection for a stream of feed rows.
+
+The duplicate rule compares each row with every earlier arrival of its transaction id,
+however long ago. In a stream that is keyed state: per id, the arrival key of its first
+row. ``applyInPandasWithState`` keeps it in Spark's state store (checkpointed with the
+query, RocksDB-backed when configured), so each micro-batch touches only the ids it
+carries, whatever the length of the history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+DUPLICATE_FLAG = "duplicate_transaction_id"
+
+STATE_SCHEMA = T.StructType([T.StructField("first_arrival", T.LongType(), False)])
+
+
+def _flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("ingest_seq", kind="stable")
+    if state.exists:
+        first = int(state.get[0])
+    else:
+        first = int(rows["ingest_seq"].iloc[0])
+        state.update((first,))
+    rows[DUPLICATE_FLAG] = rows["ingest_seq"] > first
+    yield rows
+
+
+def flag_duplicates(stream: DataFrame, id_col: str = "transaction_id") -> DataFrame:
+    """Add ``duplicate_transaction_id`` to a streaming frame of feed rows (null ids are one key).
+
+    Rows of one id within a micro-batch are ordered by ``ingest_seq``; batches must
+    arrive in arrival order, as the file source does with deliveries landing in order.
+    """
+    out_schema = T.StructType(stream.schema.fields + [T.StructField(DUPLICATE_FLAG, T.BooleanType(), False)])
+    return stream.groupBy(id_col).applyInPandasWithState(
+        _flag, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
