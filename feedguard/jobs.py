@@ -321,3 +321,44 @@ def mart_build(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "mart_build")
     build_mart(spark, read_feed(spark, base_dir), out, fail_on_assertion=False)
     return read_fact(spark, out)
+
+
+# ---- sketches, models and synthetic data ----------------------------------------------
+
+def approx_top_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedguard.operators.sketches import top_accounts_by_count
+
+    return top_accounts_by_count(quarantine_clean(spark, base_dir))
+
+
+def approx_distinct_accounts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedguard.operators.sketches import approx_distinct_accounts_daily as daily
+
+    return daily(quarantine_clean(spark, base_dir))
+
+
+def approx_amount_quantiles_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedguard.operators.sketches import approx_amount_quantiles_by_channel as q
+
+    return q(quarantine_clean(spark, base_dir))
+
+
+def account_behaviour_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts grouped into behaviour profiles by k-means over their clean transactions."""
+    from feedguard.operators.models import account_behaviour_clusters as clusters
+
+    return clusters(quarantine_clean(spark, base_dir))
+
+
+def unusual_amount_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the feed's clean transactions against each account's usual amounts in the ledger."""
+    from feedguard.operators.models import score_unusual_amounts
+
+    return score_unusual_amounts(read_ledger(spark, base_dir), quarantine_clean(spark, base_dir))
+
+
+def synthetic_dirty_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A dirty feed planted from the loaded ledger: its rows rendered as feed text, then defects."""
+    from feedguard.operators.synthetic import inject_defects, render_as_feed
+
+    return inject_defects(render_as_feed(read_ledger(spark, base_dir)))
