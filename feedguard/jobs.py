@@ -63,7 +63,7 @@ def file_health(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    return comparison.profile_comparison(tagged_feed(spark, base_dir))
+    return comparison.profile_comparison(read_feed(spark, base_dir))
 
 
 # ---- reports over the clean and rejected tables ---------------------------------------

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedguard.functions.parse import timestamp_value
 from feedguard.functions.text import blank_to_null
-from feedguard.operators.dedup import winners
+from feedguard.operators import gate
+from feedguard.operators.dedup import dedup_order, winners
 from feedguard.operators.gate import AMOUNT_VALUE, REASON, TIMESTAMP_VALUE
 
 
@@ -31,20 +32,31 @@ def _not_negative_deposit(amount: Column) -> Column:
     return F.coalesce(~((F.col("transaction_type") == "DEPOSIT") & (amount < 0)), F.lit(False))
 
 
-def profile_comparison(tagged: DataFrame) -> DataFrame:
+def profile_comparison(feed: DataFrame) -> DataFrame:
     """Per feed row: kept by the quarantine gate, by the mart fact, by the lean profile.
 
-    ``tagged`` is the gated feed, which already carries the typed amount and timestamp
-    values. A row is in the mart (lean) result when it wins its id's mart (lean) dedup
-    and passes that profile's row filter, evaluated on the row's own values.
+    One narrow aggregate per repeated id gives the first arrival (the gate's duplicate
+    rule) and both dedup winners; one join brings them to the rows. A row is in the mart
+    (lean) result when it wins its id's mart (lean) dedup and passes that profile's row
+    filter, evaluated on the row's own values.
     """
+    ts = timestamp_value("transaction_timestamp")
+    seq = F.col("ingest_seq")
+    narrow = feed.select("transaction_id", "ingest_seq", ts.alias("_ts"))
     w = (
-        repeated_id_winners(tagged, F.col(TIMESTAMP_VALUE))
-        .withColumnRenamed("transaction_id", "_wid")
+        narrow.groupBy(F.col("transaction_id").alias("_wid"))
+        .agg(
+            F.min("ingest_seq").alias("_first"),
+            F.min_by(seq, dedup_order(F.col("_ts"), seq, nulls_first=False)).alias("mart_ingest_seq"),
+            F.min_by(seq, dedup_order(F.col("_ts"), seq, nulls_first=True)).alias("lean_ingest_seq"),
+            F.count(F.lit(1)).alias("_n"),
+        )
+        .where(F.col("_n") > 1)
         .withColumn("_repeated", F.lit(True))
     )
-    j = tagged.join(w, tagged["transaction_id"].eqNullSafe(F.col("_wid")), "left")
-    seq = F.col("ingest_seq")
+    j = feed.join(w, feed["transaction_id"].eqNullSafe(F.col("_wid")), "left").withColumn(
+        "_dup", F.coalesce(seq > F.col("_first"), F.lit(False)))
+    tagged = gate.tag(j, duplicate_col="_dup")
     single = F.col("_repeated").isNull()
     mart_winner = single | (seq == F.col("mart_ingest_seq"))
     lean_winner = single | (seq == F.col("lean_ingest_seq"))
@@ -54,7 +66,7 @@ def profile_comparison(tagged: DataFrame) -> DataFrame:
     lean_ok = (
         F.coalesce(F.col("account_id") != "", F.lit(False)) & ts_ok & _not_negative_deposit(amount)
     )
-    return j.select(
+    return tagged.select(
         "ingest_seq",
         "transaction_id",
         (F.col(REASON) == "").alias("in_quarantine"),
@@ -63,9 +75,6 @@ def profile_comparison(tagged: DataFrame) -> DataFrame:
     )
 
 
-
-
-
 # ---- reference SQL (DuckDB) -------------------------------------------------------------
 
 def _comparison_sql():

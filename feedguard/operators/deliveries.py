@@ -106,11 +106,18 @@ def duplicate_id_groups(feed: DataFrame) -> DataFrame:
     copies, distinct deliveries, distinct versions of the eight source columns (null
     equal to null, exact text), first arrival and first/last landing time. Versions and
     deliveries are counted over structs, which Spark aggregates in two phases.
+
+    Ids sent once are removed first by a semi join with the narrow table of repeated
+    ids (broadcast when small), so the distinct counting only sees repeated rows.
     """
     version = F.struct(*[F.col(c) for c in config.SOURCE_COLUMNS])
     delivery = F.struct("feed_file", "landed_at")
+    repeated = (
+        feed.groupBy(F.col("transaction_id").alias("_rid")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    )
+    rows = feed.join(repeated, feed["transaction_id"].eqNullSafe(repeated["_rid"]), "left_semi")
     return (
-        feed.groupBy("transaction_id")
+        rows.groupBy("transaction_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct(delivery).alias("deliveries"),
