@@ -57,3 +57,17 @@ def top_accounts_by_count(clean: DataFrame, k: int = 10) -> DataFrame:
     """
     counts = clean.groupBy("account_id").agg(F.count(F.lit(1)).alias("est_count"))
     return counts.orderBy(F.desc("est_count"), F.asc("account_id")).limit(k)
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------
+
+def _top_accounts_sql() -> str:
+    from feedguard.operators.gate import GATED_FEED_SQL
+
+    return GATED_FEED_SQL + """
+SELECT account_id, count(*) AS est_count FROM clean GROUP BY account_id
+ORDER BY est_count DESC, account_id LIMIT 10"""
+
+
+# The exact ten busiest accounts (what ``top_accounts_by_count`` returns).
+TOP_ACCOUNTS_BY_COUNT_SQL = _top_accounts_sql()

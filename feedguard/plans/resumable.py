@@ -42,12 +42,19 @@ def loaded_keys(spark: SparkSession, work_dir: str) -> set[str]:
     return {r[DELIVERY_KEY] for r in spark.read.parquet(log).select(DELIVERY_KEY).distinct().collect()}
 
 
-def _prior_arrivals(spark: SparkSession, work_dir: str, done: set[str]) -> DataFrame | None:
+def _prior_arrivals(spark: SparkSession, work_dir: str, current_key: str) -> DataFrame | None:
+    """Arrival keys of every loaded row of earlier deliveries.
+
+    Deliveries load in landing order and a delivery's partitions are replaced when it
+    is retried, so every partition other than the current delivery's belongs to an
+    earlier, logged delivery; a leftover partial partition of the current one is
+    excluded by its key.
+    """
     p = _paths(work_dir)
     parts = []
     for name in ("clean", "rejected"):
         if sinks.path_exists(spark, p[name]):
-            df = spark.read.parquet(p[name]).where(F.col(DELIVERY_KEY).isin(sorted(done)))
+            df = spark.read.parquet(p[name]).where(F.col(DELIVERY_KEY) != current_key)
             parts.append(df.select("transaction_id", "ingest_seq"))
     if not parts:
         return None
@@ -57,12 +64,11 @@ def _prior_arrivals(spark: SparkSession, work_dir: str, done: set[str]) -> DataF
     return out
 
 
-def load_delivery(spark: SparkSession, feed: DataFrame, work_dir: str, feed_file: str, landed_at,
-                  done: set[str]) -> None:
+def load_delivery(spark: SparkSession, feed: DataFrame, work_dir: str, feed_file: str, landed_at) -> None:
     """Gate one delivery against the loaded history and write its two partitions."""
     key = delivery_key(feed_file, landed_at)
     rows = feed.where((F.col("feed_file") == feed_file) & (F.col("landed_at") == F.lit(landed_at)))
-    prior = _prior_arrivals(spark, work_dir, done)
+    prior = _prior_arrivals(spark, work_dir, key)
     if prior is not None:
         ids = rows.select(F.col("transaction_id").alias("_id")).distinct()
         prior = prior.join(ids, prior["transaction_id"].eqNullSafe(ids["_id"]), "left_semi")
@@ -97,7 +103,7 @@ def run_resumable_load(spark: SparkSession, feed: DataFrame, manifest: DataFrame
             continue
         if max_deliveries is not None and len(loaded) >= max_deliveries:
             break
-        load_delivery(spark, feed, work_dir, d["feed_file"], d["landed_at"], done)
+        load_delivery(spark, feed, work_dir, d["feed_file"], d["landed_at"])
         done.add(key)
         loaded.append(key)
     if manifest is not None:

@@ -70,3 +70,16 @@ def export_partitioned(df: DataFrame, path: str, column: str, order_key: str | N
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [column] + ([order_key] if order_key else [])
     df.repartitionByRange(n, *keys).write.mode("overwrite").partitionBy(column).parquet(path)
+
+
+def _quarantine_csv_sql() -> str:
+    from feedguard.operators.gate import GATED_FEED_SQL
+
+    return GATED_FEED_SQL + """
+SELECT CAST(ingest_seq AS VARCHAR) AS ingest_seq, transaction_id, account_id, transaction_type, channel,
+  CAST(amount AS VARCHAR) AS amount, currency, status, transaction_timestamp, reject_reason
+FROM rejected"""
+
+
+# The quarantine CSV read back as text: the rejected rows with every value as written.
+QUARANTINE_CSV_SQL = _quarantine_csv_sql()
