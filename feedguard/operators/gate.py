@@ -158,6 +158,14 @@ def tag(
     return df.drop(*[c for c in ("_status_code", "_channel_code") if c in df.columns])
 
 
+def output_columns(extra: tuple[str, ...] = ()) -> list[str]:
+    """Columns of a tagged frame that the clean table, the quarantine and the report
+    need (plus ``extra``); caching only these keeps free text such as the memo out of
+    memory."""
+    return ["ingest_seq", *config.SOURCE_COLUMNS, AMOUNT_VALUE, TIMESTAMP_VALUE, *RULE_FLAGS, REASON,
+            FAILED_RULES, *extra]
+
+
 def is_clean() -> Column:
     return F.col(REASON) == ""
 

@@ -37,7 +37,7 @@ class EtlRun:
 def run_quarantine_etl(feed: DataFrame, out_dir: str, settings: gate.GateSettings = gate.GateSettings()) -> EtlRun:
     """Gate ``feed`` and publish the clean table, the rejected table, the quarantine CSV
     and the one-row quality report under ``out_dir``, each replaced in full."""
-    tagged = gate.tag(feed, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = gate.tag(feed, settings).select(*gate.output_columns()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report_df = gate.quality_report(tagged)
         sinks.write_parquet(report_df, posixpath.join(out_dir, REPORT_TABLE))

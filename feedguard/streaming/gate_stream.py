@@ -55,7 +55,11 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _batch_writer(out_dir: str, outputs: tuple[str, ...]):
     def process(batch: DataFrame, batch_id: int) -> None:
-        tagged = gate.tag(batch, duplicate_col=DUPLICATE_FLAG).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = (
+            gate.tag(batch, duplicate_col=DUPLICATE_FLAG)
+            .select(*gate.output_columns(("feed_file", "landed_at")))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         try:
             clean = tagged.where(gate.is_clean()).select(*gate.clean_columns(), "ingest_seq", "feed_file", "landed_at")
 
