@@ -362,3 +362,13 @@ def synthetic_dirty_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     from feedguard.operators.synthetic import inject_defects, render_as_feed
 
     return inject_defects(render_as_feed(read_ledger(spark, base_dir)))
+
+
+def currency_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows and exact totals per currency code as sent (amounts are never converted)."""
+    return reports.currency_exposure(quarantine_clean(spark, base_dir))
+
+
+def account_id_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows whose account id is blank, padded or malformed (the gate lets these through)."""
+    return profiling.account_id_format_audit(read_feed(spark, base_dir))

@@ -108,3 +108,43 @@ _PROFILING_SQL = _profiling_sql()
 AMOUNT_PARSE_AUDIT_SQL = _PROFILING_SQL["amount_parse_audit"]
 STRICT_CAST_FAILURES_SQL = _PROFILING_SQL["strict_cast_failures"]
 CATEGORY_NORMALIZATION_PROFILE_SQL = _PROFILING_SQL["category_normalization_profile"]
+
+
+# Account ids as the sender issues them: 'ACC' followed by nine digits.
+ACCOUNT_ID_PATTERN = r"^ACC[0-9]{9}$"
+
+
+def account_id_format_audit(feed: DataFrame) -> DataFrame:
+    """Feed rows whose account id is not 'ACC' plus nine digits, by kind of defect.
+
+    The gate only rejects null or empty accounts, so ids of spaces, padded or malformed
+    ids reach the clean table; this lists every such row with its defect kind:
+    ``blank`` (only white space), ``padded`` (valid once trimmed), ``malformed``.
+    """
+    from feedguard.functions.text import unicode_trim
+
+    acc = F.col("account_id")
+    trimmed = unicode_trim(acc)
+    kind = (
+        F.when(trimmed == "", "blank")
+        .when(trimmed.rlike(ACCOUNT_ID_PATTERN), "padded")
+        .otherwise("malformed")
+    )
+    return feed.where(acc.isNotNull() & (acc != "") & ~acc.rlike(ACCOUNT_ID_PATTERN)).select(
+        "ingest_seq", "feed_file", "transaction_id", F.col("account_id"), kind.alias("defect")
+    )
+
+
+def _account_audit_sql() -> str:
+    from feedguard.functions.text import duckdb_unicode_trim as tr
+
+    t = tr("account_id")
+    return f"""
+SELECT ingest_seq, feed_file, transaction_id, account_id,
+  CASE WHEN {t} = '' THEN 'blank' WHEN regexp_full_match({t}, 'ACC[0-9]{{9}}') THEN 'padded' ELSE 'malformed' END
+    AS defect
+FROM txn_feed
+WHERE account_id IS NOT NULL AND account_id <> '' AND NOT regexp_full_match(account_id, 'ACC[0-9]{{9}}')"""
+
+
+ACCOUNT_ID_FORMAT_AUDIT_SQL = _account_audit_sql()

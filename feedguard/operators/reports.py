@@ -241,3 +241,31 @@ STREAM_ALERTS_SQL = _SQL["high_value_transactions"].replace(
     "SELECT transaction_id, account_id, amount, channel, status, transaction_timestamp, feed_file, landed_at\n"
     "FROM clean",
 )
+
+
+def currency_exposure(clean: DataFrame) -> DataFrame:
+    """Per currency code exactly as sent: clean rows, exact total and accounts involved.
+
+    Amounts are never converted, so every total that mixes currencies is only right
+    when this report shows nothing but EUR; it sizes what a conversion would touch.
+    Distinct accounts are counted by a two-level aggregate (currency, account) first.
+    """
+    per_account = clean.groupBy("currency", "account_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
+    return per_account.groupBy("currency").agg(
+        F.sum("n").cast("long").alias("transaction_count"),
+        F.sum("s").cast(TOTAL).alias("total_value"),
+        F.count(F.lit(1)).alias("accounts"),
+    ).orderBy(F.desc("transaction_count"))
+
+
+def _currency_sql() -> str:
+    from feedguard.operators.gate import GATED_FEED_SQL
+
+    return GATED_FEED_SQL + """
+SELECT currency, count(*) AS transaction_count, CAST(sum(amount) AS DECIMAL(22,2)) AS total_value,
+  count(DISTINCT coalesce(account_id, chr(0))) AS accounts
+FROM clean GROUP BY currency"""
+
+
+CURRENCY_EXPOSURE_SQL = _currency_sql()
