@@ -1,4 +1,4 @@
-"""Explicit schemas of the feed, the published tables and the reference tables."""
+"""Explicit schemas of the feed, the published tables, the manifest and the code lists."""
 
 from __future__ import annotations
 
