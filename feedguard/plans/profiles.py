@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedguard.operators import assertions, profiles, ranking, reports
@@ -25,11 +26,16 @@ def build_mart(spark: SparkSession, feed: DataFrame, out_dir: str, *, fail_on_as
     feed.createOrReplaceTempView("raw_transactions")
     staging = profiles.mart_staging(spark.table("raw_transactions"))
     staging.createOrReplaceTempView("stg_transactions")
-    fact_path = posixpath.join(out_dir, "fct_transactions")
-    sinks.write_parquet(profiles.mart_fact(spark.table("stg_transactions")), fact_path)
-    fact = spark.read.schema(CLEAN_SCHEMA).parquet(fact_path)
-    suite_path = posixpath.join(out_dir, "assertion_results")
-    sinks.write_parquet(assertions.assertion_suite(spark.table("stg_transactions"), fact), suite_path)
+    # The view is read by the fact and by four assertions; keep it for the build.
+    cached = spark.table("stg_transactions").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fact_path = posixpath.join(out_dir, "fct_transactions")
+        sinks.write_parquet(profiles.mart_fact(cached), fact_path)
+        fact = spark.read.schema(CLEAN_SCHEMA).parquet(fact_path)
+        suite_path = posixpath.join(out_dir, "assertion_results")
+        sinks.write_parquet(assertions.assertion_suite(cached, fact), suite_path)
+    finally:
+        cached.unpersist()
     failed = assertions.failed_assertions(spark.read.parquet(suite_path))
     if failed and fail_on_assertion:
         raise assertions.AssertionFailure(f"failing assertions: {', '.join(failed)}")
