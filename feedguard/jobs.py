@@ -55,60 +55,74 @@ def configurable_gate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean versus rejected counts of a gate run and the pass rate, for a health panel."""
     return reports.run_health(tagged_feed(spark, base_dir))
 
 
 def file_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivery: raw, clean, rejected and duplicate rows and pass rate, to find bad deliveries."""
     return deliveries.file_health(tagged_feed(spark, base_dir))
 
 
 def profile_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed row, whether the quarantine, mart and lean profiles keep it, to explain their different counts."""
     return comparison.profile_comparison(read_feed(spark, base_dir))
 
 
 # ---- reports over the clean and rejected tables ---------------------------------------
 
 def daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily transaction count, exact total and mean over the clean transactions."""
     return reports.daily_kpis(quarantine_clean(spark, base_dir))
 
 
 def monthly_channel_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact total value per channel and calendar month over the clean transactions."""
     return reports.monthly_channel_totals(quarantine_clean(spark, base_dir))
 
 
 def mom_growth_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month growth per channel against the channel's previous month that has rows."""
     return reports.mom_growth_by_channel(reports.monthly_channel_totals(quarantine_clean(spark, base_dir)))
 
 
 def reject_reason_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected rows per whole reject reason, largest first, for root-cause analysis."""
     return reports.reject_reason_breakdown(quarantine_rejected(spark, base_dir))
 
 
 def weekend_vs_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean and total of clean transactions on weekends against weekdays."""
     return reports.weekend_vs_weekday(quarantine_clean(spark, base_dir))
 
 
 def hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean transaction count and total per hour of day, for staffing and monitoring."""
     return reports.hourly_profile(quarantine_clean(spark, base_dir))
 
 
 def day_of_week_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean transaction count and mean amount per weekday name."""
     return reports.day_of_week_profile(quarantine_clean(spark, base_dir))
 
 
 def high_value_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every clean transaction above the high-value threshold, largest signed amount first."""
     return reports.high_value_transactions(quarantine_clean(spark, base_dir))
 
 
 def high_value_account_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account and month, count, total and largest amount of high-value clean transactions."""
     return reports.high_value_account_months(quarantine_clean(spark, base_dir))
 
 
 def rejects_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected rows, distinct reasons and duplicates per account, to find the accounts that produce bad rows."""
     return reports.rejects_by_account(quarantine_rejected(spark, base_dir))
 
 
 def top_accounts_limit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten accounts with the highest exact clean total and their rank among all accounts."""
     return ranking.top_accounts_limit(quarantine_clean(spark, base_dir))
 
 
@@ -123,10 +137,12 @@ def mart_staging(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mart_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mart fact table computed from the staging model (no publishing)."""
     return profiles.mart_fact(mart_staging(spark, base_dir))
 
 
 def assert_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null counts of the declared columns of the staging and fact models."""
     staging = mart_staging(spark, base_dir)
     fact = profiles.mart_fact(staging)
     return assertions.null_counts(staging, "stg_transactions", ["transaction_id"]).unionByName(
@@ -135,85 +151,104 @@ def assert_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assert_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged statuses and channels outside their accepted lists, with counts; nulls pass."""
     return assertions.assert_accepted_values(mart_staging(spark, base_dir), assertions.STAGING_ACCEPTED)
 
 
 def assert_no_negative_deposits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows that are deposits with a negative amount; empty means pass."""
     return assertions.assert_no_negative_deposits(mart_fact(spark, base_dir))
 
 
 def assertion_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nine mart assertions with their failure counts and pass flags."""
     staging = mart_staging(spark, base_dir)
     return assertions.assertion_suite(staging, profiles.mart_fact(staging))
 
 
 def assert_unique_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction ids occurring more than once in the raw feed; empty means pass."""
     return assertions.assert_unique(read_feed(spark, base_dir), "transaction_id")
 
 
 # ---- the lean profile -----------------------------------------------------------------
 
 def lean_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lean profile's clean rows (no publishing)."""
     return profiles.lean_clean(read_feed(spark, base_dir))
 
 
 def channel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, exact total and mean per channel value as sent, over the lean profile's clean rows."""
     return reports.channel_summary(lean_clean(spark, base_dir))
 
 
 def account_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact total per account over the lean profile's clean rows."""
     return reports.account_totals(lean_clean(spark, base_dir))
 
 
 def top_accounts_with_ties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts ranked within the top ten by lean total, keeping every tie at the boundary."""
     return ranking.top_accounts_with_ties(account_totals(spark, base_dir))
 
 
 def stage_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts after each stage of the lean profile and its pass rate."""
     return profiles.stage_funnel(read_feed(spark, base_dir))
 
 
 def dedup_winner_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction ids for which the mart and lean dedup keep different copies."""
     return comparison.dedup_winner_diff(read_feed(spark, base_dir))
 
 
 # ---- feed and delivery monitoring -----------------------------------------------------
 
 def manifest_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Announced deliveries reconciled with landed rows: missing, unannounced, re-landed, miscounted."""
     return deliveries.manifest_reconciliation(read_manifest(spark, base_dir), read_feed(spark, base_dir))
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and deliveries per whole day of lateness between transaction time and landing."""
     return deliveries.late_arrivals(read_feed(spark, base_dir))
 
 
 def duplicate_id_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every transaction id sent more than once: copies, deliveries, distinct versions, landing span."""
     return deliveries.duplicate_id_groups(read_feed(spark, base_dir))
 
 
 def amount_parse_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows whose amount text is present but not a numeral (lenient parsing makes it null)."""
     return profiling.amount_parse_audit(read_feed(spark, base_dir))
 
 
 def strict_cast_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed values on which a strict amount or timestamp cast would abort a run."""
     return profiling.strict_cast_failures(read_feed(spark, base_dir))
 
 
 def category_normalization_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw channel and status values against their trimmed, upper-cased forms, with validity and counts."""
     return profiling.category_normalization_profile(read_feed(spark, base_dir))
 
 
 # ---- the ledger -----------------------------------------------------------------------
 
 def clean_schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The loaded ledger checked against the clean table's key and not-null constraints."""
     return ledger.clean_schema_check(read_ledger(spark, base_dir))
 
 
 def derived_field_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger rows whose stored derived columns disagree with their own timestamp and amount."""
     return ledger.derived_field_check(read_ledger(spark, base_dir))
 
 
 def ledger_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change set of merging the clean feed into the ledger: inserts, updates (with changed columns), unchanged."""
     return ledger.ledger_changes(quarantine_clean(spark, base_dir), read_ledger(spark, base_dir))
 
 
@@ -326,18 +361,21 @@ def mart_build(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- sketches, models and synthetic data ----------------------------------------------
 
 def approx_top_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten busiest accounts by clean row count, from map-side combined counts and a per-partition top-k."""
     from feedguard.operators.sketches import top_accounts_by_count
 
     return top_accounts_by_count(quarantine_clean(spark, base_dir))
 
 
 def approx_distinct_accounts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct active accounts per day estimated from mergeable HLL sketches."""
     from feedguard.operators.sketches import approx_distinct_accounts_daily as daily
 
     return daily(quarantine_clean(spark, base_dir))
 
 
 def approx_amount_quantiles_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of clean amounts per channel."""
     from feedguard.operators.sketches import approx_amount_quantiles_by_channel as q
 
     return q(quarantine_clean(spark, base_dir))
