@@ -42,19 +42,19 @@ def loaded_keys(spark: SparkSession, work_dir: str) -> set[str]:
     return {r[DELIVERY_KEY] for r in spark.read.parquet(log).select(DELIVERY_KEY).distinct().collect()}
 
 
-def _prior_arrivals(spark: SparkSession, work_dir: str, current_key: str) -> DataFrame | None:
+def _prior_arrivals(spark: SparkSession, work_dir: str, current_keys: list[str]) -> DataFrame | None:
     """Arrival keys of every loaded row of earlier deliveries.
 
     Deliveries load in landing order and a delivery's partitions are replaced when it
-    is retried, so every partition other than the current delivery's belongs to an
-    earlier, logged delivery; a leftover partial partition of the current one is
-    excluded by its key.
+    is retried, so every partition other than those of the deliveries being loaded
+    belongs to an earlier, logged delivery; leftover partial partitions of the current
+    ones are excluded by their keys.
     """
     p = _paths(work_dir)
     parts = []
     for name in ("clean", "rejected"):
         if sinks.path_exists(spark, p[name]):
-            df = spark.read.parquet(p[name]).where(F.col(DELIVERY_KEY) != current_key)
+            df = spark.read.parquet(p[name]).where(~F.col(DELIVERY_KEY).isin(current_keys))
             parts.append(df.select("transaction_id", "ingest_seq"))
     if not parts:
         return None
@@ -64,15 +64,24 @@ def _prior_arrivals(spark: SparkSession, work_dir: str, current_key: str) -> Dat
     return out
 
 
-def load_delivery(spark: SparkSession, feed: DataFrame, work_dir: str, feed_file: str, landed_at) -> None:
-    """Gate one delivery against the loaded history and write its two partitions."""
-    key = delivery_key(feed_file, landed_at)
-    rows = feed.where((F.col("feed_file") == feed_file) & (F.col("landed_at") == F.lit(landed_at)))
-    prior = _prior_arrivals(spark, work_dir, key)
+def load_deliveries(spark: SparkSession, feed: DataFrame, work_dir: str, step: list) -> None:
+    """Gate consecutive deliveries against the loaded history and write their partitions.
+
+    ``step`` holds (feed_file, landed_at) pairs. Their rows are selected by a join with
+    a table of those pairs (broadcast: its size is the step length), which also tags
+    each row with its delivery key. Within the step, duplicates follow ``ingest_seq``
+    exactly as across steps, so the result does not depend on the step length.
+    """
+    keys = [delivery_key(f, t) for f, t in step]
+    chosen = spark.createDataFrame(
+        [(f, t, k) for (f, t), k in zip(step, keys)], f"feed_file string, landed_at timestamp_ntz, {DELIVERY_KEY} string"
+    )
+    rows = feed.join(F.broadcast(chosen), ["feed_file", "landed_at"], "inner")
+    prior = _prior_arrivals(spark, work_dir, keys)
     if prior is not None:
         ids = rows.select(F.col("transaction_id").alias("_id")).distinct()
         prior = prior.join(ids, prior["transaction_id"].eqNullSafe(ids["_id"]), "left_semi")
-    tagged = gate.tag(rows, prior_arrivals=prior).withColumn(DELIVERY_KEY, F.lit(key))
+    tagged = gate.tag(rows, prior_arrivals=prior)
     p = _paths(work_dir)
     for name, frame in (
         ("clean", tagged.where(gate.is_clean()).select(*gate.clean_columns(), "ingest_seq", DELIVERY_KEY)),
@@ -80,15 +89,15 @@ def load_delivery(spark: SparkSession, feed: DataFrame, work_dir: str, feed_file
     ):
         (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DELIVERY_KEY).parquet(p[name]))
-    log_row = spark.createDataFrame([(key, feed_file, landed_at)],
-                                    f"{DELIVERY_KEY} string, feed_file string, landed_at timestamp_ntz")
-    log_row.write.mode("append").parquet(p["load_log"])
+    chosen.select(DELIVERY_KEY, "feed_file", "landed_at").write.mode("append").parquet(p["load_log"])
 
 
 def run_resumable_load(spark: SparkSession, feed: DataFrame, manifest: DataFrame | None, work_dir: str,
-                       *, max_deliveries: int | None = None) -> list[str]:
+                       *, max_deliveries: int | None = None, deliveries_per_step: int = 1) -> list[str]:
     """Load every delivery not yet in the log, in landing order; returns the loaded keys.
 
+    ``deliveries_per_step`` consecutive deliveries are gated and written per Spark job
+    (one per step by default); each still gets its own partitions and log row.
     ``max_deliveries`` stops after that many deliveries, as an interrupted run would.
     The delivery list (one row per delivery) is the only thing brought to the driver.
     """
@@ -96,16 +105,15 @@ def run_resumable_load(spark: SparkSession, feed: DataFrame, manifest: DataFrame
         feed.select("feed_file", "landed_at").distinct().orderBy("landed_at", "feed_file").collect()
     )
     done = loaded_keys(spark, work_dir)
+    pending = [(d["feed_file"], d["landed_at"]) for d in deliveries
+               if delivery_key(d["feed_file"], d["landed_at"]) not in done]
+    if max_deliveries is not None:
+        pending = pending[:max_deliveries]
     loaded = []
-    for d in deliveries:
-        key = delivery_key(d["feed_file"], d["landed_at"])
-        if key in done:
-            continue
-        if max_deliveries is not None and len(loaded) >= max_deliveries:
-            break
-        load_delivery(spark, feed, work_dir, d["feed_file"], d["landed_at"])
-        done.add(key)
-        loaded.append(key)
+    for i in range(0, len(pending), max(1, deliveries_per_step)):
+        step = pending[i:i + max(1, deliveries_per_step)]
+        load_deliveries(spark, feed, work_dir, step)
+        loaded.extend(delivery_key(f, t) for f, t in step)
     if manifest is not None:
         landed = feed.select("feed_file").distinct()
         never = manifest.join(landed, "feed_file", "left_anti").select(

@@ -83,6 +83,9 @@ def test_resumable_load_equals_full_run(spark, data_root, scratch):
     assert set(first).isdisjoint(rest)
     assert resumable.run_resumable_load(spark, f, m, scratch) == []
     assert compare(resumable.read_loaded_clean(spark, scratch), b, gate.CLEAN_ROWS_SQL) == []
+    other = os.path.join(scratch, "in_steps")
+    resumable.run_resumable_load(spark, f, m, other, deliveries_per_step=4)
+    assert compare(resumable.read_loaded_clean(spark, other), b, gate.CLEAN_ROWS_SQL) == []
     never = {r["feed_file"] for r in resumable.read_never_landed(spark, scratch).collect()}
     landed = {r["feed_file"] for r in f.select("feed_file").distinct().collect()}
     assert never.isdisjoint(landed)
