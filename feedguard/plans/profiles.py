@@ -58,10 +58,15 @@ def run_lean(spark: SparkSession, feed: DataFrame, out_dir: str) -> LeanRun:
     Parquet (overwriting) and rank the top accounts with ties. The clean rows are
     written once and every report reads the written table, not the lineage."""
     clean_path = posixpath.join(out_dir, "clean_transactions")
-    sinks.write_parquet(profiles.lean_clean(feed), clean_path)
+    # One dedup serves both the clean rows and the stage counts.
+    flagged = profiles.lean_flagged(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_parquet(profiles.lean_clean_from_flagged(flagged), clean_path)
+        funnel = profiles.stage_counts(flagged).first().asDict()
+    finally:
+        flagged.unpersist()
     clean = spark.read.schema(TYPED_SCHEMA).parquet(clean_path)
     sinks.write_parquet(reports.channel_summary(clean), posixpath.join(out_dir, "channel_summary"))
-    funnel = profiles.stage_funnel(feed).first().asDict()
     top = ranking.top_accounts_with_ties(reports.account_totals(clean)).collect()
     return LeanRun(out_dir, funnel, top)
 
