@@ -19,10 +19,12 @@ class MartBuild:
     failed: list[str]
 
 
-def build_mart(spark: SparkSession, feed: DataFrame, out_dir: str, *, fail_on_assertion: bool = True) -> MartBuild:
+def build_mart(spark: SparkSession, feed: DataFrame, out_dir: str, *, fail_on_assertion: bool = True,
+               fact_table: str | None = None) -> MartBuild:
     """Load the raw feed as a named table, publish staging as a view and the fact as a
     table, then run the nine assertions (stored with the build). With
-    ``fail_on_assertion`` a failing assertion raises ``AssertionFailure``."""
+    ``fail_on_assertion`` a failing assertion raises ``AssertionFailure``.
+    ``fact_table`` also registers the fact under that name in the session catalog."""
     feed.createOrReplaceTempView("raw_transactions")
     staging = profiles.mart_staging(spark.table("raw_transactions"))
     staging.createOrReplaceTempView("stg_transactions")
@@ -32,6 +34,8 @@ def build_mart(spark: SparkSession, feed: DataFrame, out_dir: str, *, fail_on_as
         fact_path = posixpath.join(out_dir, "fct_transactions")
         sinks.write_parquet(profiles.mart_fact(cached), fact_path)
         fact = spark.read.schema(CLEAN_SCHEMA).parquet(fact_path)
+        if fact_table:
+            sinks.register_table(spark, fact_table, fact_path)
         suite_path = posixpath.join(out_dir, "assertion_results")
         sinks.write_parquet(assertions.assertion_suite(cached, fact), suite_path)
     finally:

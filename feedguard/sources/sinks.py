@@ -83,3 +83,12 @@ FROM rejected"""
 
 # The quarantine CSV read back as text: the rejected rows with every value as written.
 QUARANTINE_CSV_SQL = _quarantine_csv_sql()
+
+
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Register a published Parquet folder as a named table of the session catalog.
+
+    The table is external: dropping the name on re-registration never deletes data.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")

@@ -92,8 +92,10 @@ def test_mart_build_fails_on_assertions(spark, scratch):
     f = feed(spark, {"channel": "FAX"})
     with pytest.raises(assertions.AssertionFailure):
         build_mart(spark, f, scratch)
-    ok = build_mart(spark, feed(spark, {}), scratch + "/ok")
+    ok = build_mart(spark, feed(spark, {}), scratch + "/ok", fact_table="fct_transactions")
     assert ok.failed == []
+    assert spark.table("fct_transactions").count() == 1
+    assert spark.table("stg_transactions").count() == 1
 
 
 def test_lean_run_publishes(spark, scratch):
