@@ -89,13 +89,22 @@ class GateSettings:
     channels: tuple[str, ...] = config.VALID_CHANNELS
 
 
-def _join_codes(feed: DataFrame, codes: DataFrame, column: str, alias: str) -> DataFrame:
-    """Left-join the distinct accepted codes; a row's value is accepted when a code matches.
+# Largest code list accepted from a table; a longer one is refused rather than shipped
+# to every task.
+MAX_CODES = 10_000
 
-    The code list is small and its scan size is known, so the planner broadcasts it.
+
+def accepted_codes(codes: DataFrame, max_codes: int = MAX_CODES) -> tuple[str, ...]:
+    """The distinct non-null ``code`` values of a code-list frame, with a checked bound.
+
+    Code lists are small control tables; reading at most ``max_codes + 1`` values proves
+    the bound before the values become part of every task's expression.
     """
-    distinct_codes = codes.select(F.col("code").alias(alias)).where(F.col(alias).isNotNull()).distinct()
-    return feed.join(distinct_codes, feed[column] == distinct_codes[alias], "left")
+    rows = (codes.select("code").where(F.col("code").isNotNull()).distinct()
+            .orderBy("code").limit(max_codes + 1).collect())
+    if len(rows) > max_codes:
+        raise ValueError(f"code list longer than {max_codes} values")
+    return tuple(r["code"] for r in rows)
 
 
 def tag(
@@ -127,16 +136,10 @@ def tag(
         df = feed if duplicate_col == dup else feed.withColumnRenamed(duplicate_col, dup)
     else:
         df = with_duplicate_flag(feed, id_col, order_col, prior_arrivals=prior_arrivals)
-    if status_codes is not None:
-        df = _join_codes(df, status_codes, "status", "_status_code")
-        status_ok = F.col("_status_code").isNotNull()
-    else:
-        status_ok = _accepted(F.col("status"), settings.statuses)
-    if channel_codes is not None:
-        df = _join_codes(df, channel_codes, "channel", "_channel_code")
-        channel_ok = F.col("_channel_code").isNotNull()
-    else:
-        channel_ok = _accepted(F.col("channel"), settings.channels)
+    statuses = accepted_codes(status_codes) if status_codes is not None else settings.statuses
+    channels = accepted_codes(channel_codes) if channel_codes is not None else settings.channels
+    status_ok = _accepted(F.col("status"), statuses)
+    channel_ok = _accepted(F.col("channel"), channels)
 
     amount = amount_value("amount")
     ts = timestamp_value("transaction_timestamp")
@@ -154,8 +157,7 @@ def tag(
     df = df.withColumns(flags)
     reason = F.concat_ws("", *[F.when(F.col(flag_name(c)), F.lit(c + ";")) for c in config.RULE_CODES])
     failed = sum((F.col(flag_name(c)).cast("int") for c in config.RULE_CODES), F.lit(0))
-    df = df.withColumns({REASON: reason, FAILED_RULES: failed.cast("int")})
-    return df.drop(*[c for c in ("_status_code", "_channel_code") if c in df.columns])
+    return df.withColumns({REASON: reason, FAILED_RULES: failed.cast("int")})
 
 
 def output_columns(extra: tuple[str, ...] = ()) -> list[str]:

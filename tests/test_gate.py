@@ -118,3 +118,12 @@ def test_clean_plus_rejected_is_input(spark):
     f = feed(spark, {}, {"account_id": ""}, {"status": "X"}, {"transaction_id": "z"})
     tagged = gate.tag(f)
     assert gate.clean_rows(tagged).count() + gate.rejected_rows(tagged).count() == f.count()
+
+
+def test_code_lists_replace_fixed_values(spark):
+    f = feed(spark, {"status": "COMPLETED"}, {"transaction_id": "b", "status": "SETTLED"})
+    codes = spark.createDataFrame([("SETTLED",), ("COMPLETED",), (None,)], "code string")
+    tagged = gate.tag(f, status_codes=codes)
+    assert gate.quality_report(tagged).first()["invalid_status"] == 0
+    narrower = spark.createDataFrame([("SETTLED",)], "code string")
+    assert gate.quality_report(gate.tag(f, status_codes=narrower)).first()["invalid_status"] == 1
