@@ -31,7 +31,8 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, Decimal):
-        return ("d", str(v.quantize(Decimal("0.01"))) if v == v.to_integral_value() or True else str(v))
+        # exact value, independent of the declared scale (1.5 == 1.50)
+        return ("d", str(v.normalize()) if v != 0 else "0")
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
