@@ -69,3 +69,28 @@ def test_growth_fixture(spark):
     )
     got = [r["mom_growth_pct"] for r in mom_growth_by_channel(monthly).collect()]
     assert got == [None, -100.0, None, -200.0]
+
+
+def test_strict_transform_raises_on_bad_text(spark):
+    import pytest
+
+    with pytest.raises(Exception):
+        transform_transactions(frame(spark, [row(amount="oops")])).collect()
+    with pytest.raises(Exception):
+        transform_transactions(frame(spark, [row(ts="25/12/2025 04:40")])).collect()
+
+
+def test_fields_do_not_depend_on_session_zone(spark):
+    from feedguard.operators.deliveries import lateness_days
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        r = transform_transactions(frame(spark, [row(ts="2026-03-08T02:30:00")])).select(
+            "transaction_hour", "day_of_week", "is_weekend",
+            lateness_days(F.col("transaction_timestamp"), F.lit(dt.datetime(2026, 3, 9, 2, 29, 59)).cast(
+                "timestamp_ntz")).alias("late"),
+        ).first()
+        assert (r["transaction_hour"], r["day_of_week"], r["is_weekend"], r["late"]) == (2, "Sunday", True, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
