@@ -65,11 +65,12 @@ def export_partitioned(df: DataFrame, path: str, column: str, order_key: str | N
     Rows are range-partitioned on (column, order_key) first, so each task writes a
     narrow band of values: the file count stays near the task count instead of tasks
     times values, and a value holding a large share of the rows is split across tasks
-    by the second key.
+    by the second key. Without ``partitions`` the task count is left to adaptive
+    execution, which sizes the range partitions by the data (advisory partition size).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [column] + ([order_key] if order_key else [])
-    df.repartitionByRange(n, *keys).write.mode("overwrite").partitionBy(column).parquet(path)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged.write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def _quarantine_csv_sql() -> str:
