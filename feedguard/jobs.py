@@ -410,3 +410,8 @@ def currency_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 def account_id_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows whose account id is blank, padded or malformed (the gate lets these through)."""
     return profiling.account_id_format_audit(read_feed(spark, base_dir))
+
+
+def sender_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sending system: files announced and landed, raw, clean and rejected rows and pass rate."""
+    return deliveries.sender_quality(tagged_feed(spark, base_dir), read_manifest(spark, base_dir))

@@ -130,6 +130,30 @@ def duplicate_id_groups(feed: DataFrame) -> DataFrame:
     )
 
 
+def sender_quality(tagged: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per sending system: files announced and landed, and the gate outcome of their rows.
+
+    Rows are judged by the gate over the whole feed and counted per file first (one row
+    per file), then attributed to every sender that announced the file; files nobody
+    announced fall under a null sender. Both sides are file-level tables, so the join
+    is small whatever the feed size.
+    """
+    per_file = tagged.groupBy("feed_file").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col(REASON) == "").alias("clean_rows"),
+        F.count_if(F.col(REASON) != "").alias("rejected_rows"),
+    )
+    senders = manifest.select("feed_file", "sender").distinct()
+    j = senders.join(per_file, "feed_file", "full_outer")
+    out = j.groupBy("sender").agg(
+        F.count_if(F.col("sender").isNotNull()).alias("files_announced"),
+        F.count_if(F.col("raw_rows").isNotNull()).alias("files_landed"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("raw_rows", "clean_rows", "rejected_rows")],
+    )
+    return out.withColumn("pass_rate_pct", percentage(F.col("clean_rows"), F.col("raw_rows"))).orderBy(
+        F.asc_nulls_last("sender"))
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------------------
 
 def _delivery_sql():
@@ -179,6 +203,29 @@ FROM txn_feed GROUP BY transaction_id HAVING count(*) > 1""",
 
 
 _DELIVERY_SQL = _delivery_sql()
+
+
+def _sender_sql() -> str:
+    from feedguard.functions.money import duckdb_percentage
+    from feedguard.operators.gate import GATED_FEED_SQL
+
+    return GATED_FEED_SQL + f""", per_file AS (
+  SELECT feed_file, count(*) AS raw_rows, count(*) FILTER (WHERE reject_reason = '') AS clean_rows,
+    count(*) FILTER (WHERE reject_reason <> '') AS rejected_rows
+  FROM tagged GROUP BY feed_file
+), senders AS (SELECT DISTINCT feed_file, sender FROM feed_manifest),
+j AS (SELECT s.sender, p.raw_rows, p.clean_rows, p.rejected_rows
+      FROM senders s FULL OUTER JOIN per_file p ON s.feed_file = p.feed_file),
+g AS (
+  SELECT sender, count(sender) AS files_announced, count(raw_rows) AS files_landed,
+    CAST(coalesce(sum(raw_rows), 0) AS BIGINT) AS raw_rows, CAST(coalesce(sum(clean_rows), 0) AS BIGINT) AS clean_rows,
+    CAST(coalesce(sum(rejected_rows), 0) AS BIGINT) AS rejected_rows
+  FROM j GROUP BY sender
+)
+SELECT *, {duckdb_percentage("clean_rows", "raw_rows")} AS pass_rate_pct FROM g"""
+
+
+SENDER_QUALITY_SQL = _sender_sql()
 FILE_HEALTH_SQL = _DELIVERY_SQL["file_health"]
 MANIFEST_RECONCILIATION_SQL = _DELIVERY_SQL["manifest_reconciliation"]
 LATE_ARRIVALS_SQL = _DELIVERY_SQL["late_arrivals"]
