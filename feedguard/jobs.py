@@ -415,3 +415,8 @@ def account_id_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def sender_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sending system: files announced and landed, raw, clean and rejected rows and pass rate."""
     return deliveries.sender_quality(tagged_feed(spark, base_dir), read_manifest(spark, base_dir))
+
+
+def ledger_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status changes the merge would apply to the ledger, counted per (old, new) status."""
+    return ledger.ledger_status_transitions(quarantine_clean(spark, base_dir), read_ledger(spark, base_dir))

@@ -103,6 +103,23 @@ def clean_schema_check(ledger: DataFrame) -> DataFrame:
     return pk.unionByName(stacked).withColumn("passed", F.col("violations") == 0)
 
 
+def ledger_status_transitions(clean: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Status changes a merge applies: per (ledger status, feed status), the transactions
+    whose clean feed row replaces a ledger row with a different status (null-safe).
+
+    Only the id and status of each side are joined, so the shuffle stays narrow.
+    """
+    old = ledger.select(F.col("transaction_id").alias("_old_id"), F.col("status").alias("from_status"))
+    new = clean.select("transaction_id", F.col("status").alias("to_status"))
+    j = new.join(old, new["transaction_id"] == old["_old_id"], "inner")
+    return (
+        j.where(~F.col("from_status").eqNullSafe(F.col("to_status")))
+        .groupBy("from_status", "to_status")
+        .agg(F.count(F.lit(1)).alias("transactions"))
+        .orderBy(F.desc("transactions"))
+    )
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------------------
 
 def _ledger_sql():
@@ -159,6 +176,19 @@ CLEAN_SCHEMA_CHECK_SQL = _LEDGER_SQL["clean_schema_check"]
 MERGED_LEDGER_SQL = _LEDGER_SQL["incremental_feed_merge"]
 
 
+def _transitions_sql() -> str:
+    from feedguard.operators.gate import GATED_FEED_SQL
+
+    return GATED_FEED_SQL + """
+SELECT l.status AS from_status, c.status AS to_status, count(*) AS transactions
+FROM clean c JOIN txn_ledger l ON c.transaction_id = l.transaction_id
+WHERE l.status IS DISTINCT FROM c.status
+GROUP BY ALL"""
+
+
+LEDGER_STATUS_TRANSITIONS_SQL = _transitions_sql()
+
+
 def _merged_kpis_sql() -> str:
     from feedguard.functions.money import duckdb_mean_to_cents
 
