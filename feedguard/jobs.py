@@ -420,3 +420,8 @@ def sender_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def ledger_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status changes the merge would apply to the ledger, counted per (old, new) status."""
     return ledger.ledger_status_transitions(quarantine_clean(spark, base_dir), read_ledger(spark, base_dir))
+
+
+def late_row_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days whose daily figures a later delivery changes, with the figures before and after it."""
+    return deliveries.late_row_restatements(tagged_feed(spark, base_dir))

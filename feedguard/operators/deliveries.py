@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from feedguard import config
 from feedguard.functions.money import percentage
 from feedguard.functions.parse import timestamp_value
-from feedguard.operators.gate import REASON, flag_name
+from feedguard.operators.gate import AMOUNT_VALUE, REASON, flag_name
+from feedguard.operators.gate import TIMESTAMP_VALUE as TS_VALUE
 
 DAY_MICROS = 86_400_000_000
 
@@ -154,6 +155,37 @@ def sender_quality(tagged: DataFrame, manifest: DataFrame) -> DataFrame:
         F.asc_nulls_last("sender"))
 
 
+def late_row_restatements(tagged: DataFrame) -> DataFrame:
+    """Days whose published daily figures change when a later delivery adds rows to them.
+
+    Clean rows are counted per (date, delivery) first; a running sum per date in landing
+    order gives the figures before and after each delivery. A window partition holds the
+    deliveries that touched one day, never the rows. One row per (delivery, date) that
+    changes a day already published by an earlier delivery.
+    """
+    from pyspark.sql import Window
+
+    clean = tagged.where(F.col(REASON) == "")
+    per = clean.groupBy(F.to_date(TS_VALUE).alias("transaction_date"), "landed_at", "feed_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(AMOUNT_VALUE), F.lit(0)).cast("decimal(22,2)").alias("value"),
+    )
+    w = Window.partitionBy("transaction_date").orderBy("landed_at", "feed_file").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cum = per.select(
+        "transaction_date", "feed_file", "landed_at",
+        F.sum("rows").over(w).cast("long").alias("count_after"),
+        F.sum("value").over(w).cast("decimal(22,2)").alias("total_after"),
+        "rows", "value",
+    )
+    return cum.select(
+        "feed_file", "landed_at", "transaction_date",
+        (F.col("count_after") - F.col("rows")).alias("count_before"),
+        (F.col("total_after") - F.col("value")).cast("decimal(22,2)").alias("total_before"),
+        "count_after", "total_after",
+    ).where(F.col("count_before") > 0)
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------------------
 
 def _delivery_sql():
@@ -226,6 +258,27 @@ SELECT *, {duckdb_percentage("clean_rows", "raw_rows")} AS pass_rate_pct FROM g"
 
 
 SENDER_QUALITY_SQL = _sender_sql()
+
+
+def _restatement_sql() -> str:
+    from feedguard.operators.gate import GATED_FEED_SQL
+
+    return GATED_FEED_SQL + """, per AS (
+  SELECT CAST(timestamp_value AS DATE) AS transaction_date, landed_at, feed_file, count(*) AS rows,
+    CAST(coalesce(sum(amount_value), 0) AS DECIMAL(22,2)) AS value
+  FROM tagged WHERE reject_reason = '' GROUP BY ALL
+), cum AS (
+  SELECT *, sum(rows) OVER w AS count_after, sum(value) OVER w AS total_after FROM per
+  WINDOW w AS (PARTITION BY transaction_date ORDER BY landed_at, feed_file
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT feed_file, landed_at, transaction_date, CAST(count_after - rows AS BIGINT) AS count_before,
+  CAST(total_after - value AS DECIMAL(22,2)) AS total_before, CAST(count_after AS BIGINT) AS count_after,
+  CAST(total_after AS DECIMAL(22,2)) AS total_after
+FROM cum WHERE count_after - rows > 0"""
+
+
+LATE_ROW_RESTATEMENTS_SQL = _restatement_sql()
 FILE_HEALTH_SQL = _DELIVERY_SQL["file_health"]
 MANIFEST_RECONCILIATION_SQL = _DELIVERY_SQL["manifest_reconciliation"]
 LATE_ARRIVALS_SQL = _DELIVERY_SQL["late_arrivals"]
