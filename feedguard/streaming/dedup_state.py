@@ -22,21 +22,43 @@ STATE_SCHEMA = T.StructType([T.StructField("first_arrival", T.LongType(), False)
 
 
 def _flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("ingest_seq", kind="stable")
-    if state.exists:
-        first = int(state.get[0])
-    else:
-        first = int(rows["ingest_seq"].iloc[0])
-        state.update((first,))
-    rows[DUPLICATE_FLAG] = rows["ingest_seq"] > first
-    yield rows
+    """Flag the rows of one id in one micro-batch, one Arrow batch at a time.
+
+    Every row is a duplicate except the id's earliest arrival. With a recorded first
+    arrival, rows compare with it. Otherwise the earliest row so far is held back (a
+    single row) while every other row is emitted as a duplicate; the held row is
+    emitted last as the first arrival and recorded. A hot id therefore never has to
+    fit in memory at once.
+    """
+    prior = int(state.get[0]) if state.exists else None
+    held = None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        if prior is not None:
+            yield chunk.assign(**{DUPLICATE_FLAG: chunk["ingest_seq"] > prior})
+            continue
+        i = chunk["ingest_seq"].idxmin()
+        candidate, rest = chunk.loc[[i]], chunk.drop(index=i)
+        if held is None:
+            held = candidate
+        elif int(candidate["ingest_seq"].iloc[0]) < int(held["ingest_seq"].iloc[0]):
+            rest, held = pd.concat([rest, held]), candidate
+        else:
+            rest = pd.concat([rest, candidate])
+        if not rest.empty:
+            yield rest.assign(**{DUPLICATE_FLAG: True})
+    if held is not None:
+        state.update((int(held["ingest_seq"].iloc[0]),))
+        yield held.assign(**{DUPLICATE_FLAG: False})
 
 
 def flag_duplicates(stream: DataFrame, id_col: str = "transaction_id") -> DataFrame:
     """Add ``duplicate_transaction_id`` to a streaming frame of feed rows (null ids are one key).
 
-    Rows of one id within a micro-batch are ordered by ``ingest_seq``; batches must
-    arrive in arrival order, as the file source does with deliveries landing in order.
+    Within a micro-batch the earliest ``ingest_seq`` of an id is its first arrival;
+    batches must arrive in arrival order, as the file source does with deliveries
+    landing in order.
     """
     out_schema = T.StructType(stream.schema.fields + [T.StructField(DUPLICATE_FLAG, T.BooleanType(), False)])
     return stream.groupBy(id_col).applyInPandasWithState(

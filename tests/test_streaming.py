@@ -65,3 +65,28 @@ def test_stream_restart_matches_batch(spark, scratch):
     merged = gate_stream.read_ledger(spark, out, ledger)
     assert merged.where(F.col("transaction_id") == "a").first()["status"] == "COMPLETED"
     assert merged.count() == gate.clean_rows(tagged).count()
+
+
+def test_hot_id_flags_in_small_arrow_batches(spark, scratch):
+    # made-up delivery: one id repeated many times in shuffled arrival order, plus others
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        order = [17, 3, 11, 5, 20, 8, 1, 14, 9, 2, 19, 6]
+        rows = [{"ingest_seq": s, "transaction_id": "hot"} for s in order]
+        rows += [{"ingest_seq": 30 + i, "transaction_id": f"t{i}"} for i in range(4)]
+        landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+        land(spark, landing, 0, feed(spark, *rows))
+        land(spark, landing, 1, feed(spark, {"ingest_seq": 50, "transaction_id": "hot"}))
+        q = gate_stream.start_gate_stream(spark, landing + "/*", out, ckpt, ("clean", "rejected"),
+                                          max_files_per_trigger=1)
+        q.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    clean = gate_stream.read_clean(spark, out).collect()
+    rejected = gate_stream.read_rejected(spark, out).collect()
+    assert sorted(r["transaction_id"] for r in clean) == ["hot", "t0", "t1", "t2", "t3"]
+    hot_rejected = sorted(r["ingest_seq"] for r in rejected if r["transaction_id"] == "hot")
+    assert hot_rejected == sorted(set(order + [50]) - {1})
