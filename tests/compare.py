@@ -12,10 +12,6 @@ import duckdb
 TABLES = ("txn_feed", "txn_ledger", "feed_manifest", "code_lists")
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duckdb_rows(base_dir: str, sql: str):
     con = duckdb.connect()
     for t in TABLES:

@@ -91,3 +91,18 @@ def test_generator_plants_each_defect(spark):
     assert r["duplicate_transaction_id"] == n_copies and r["negative_deposit_amount"] > 0
     assert r["invalid_channel"] == 0
     assert f.select("ingest_seq").distinct().count() == f.count()
+
+
+def test_generator_distributions(spark):
+    g = synthetic.generate_feed(spark, 20000, seed=5, anchor="2026-03-31 00:00:00", days=30)
+    r = g.agg(
+        F.min(F.col("amount").cast("decimal(12,2)")).alias("lo"), F.max(F.col("amount").cast("decimal(12,2)")).alias("hi"),
+        F.count_distinct("transaction_type").alias("types"), F.count_distinct("channel").alias("channels"),
+        F.min("transaction_timestamp").alias("first"), F.max("transaction_timestamp").alias("last"),
+        F.count_distinct("transaction_id").alias("ids"), F.count_if(F.col("currency") != "EUR").alias("not_eur"),
+    ).first()
+    assert -5000 <= r["lo"] < -4000 and 49000 < r["hi"] <= 50000
+    assert r["types"] == 4 and r["channels"] == 5 and r["ids"] == 20000 and r["not_eur"] == 0
+    assert "2026-03-01T00:00:00" <= r["first"] and r["last"] <= "2026-03-31T00:00:00"
+    shares = [x[1] / 20000 for x in g.groupBy("channel").count().collect()]
+    assert all(0.18 < s < 0.22 for s in shares)
