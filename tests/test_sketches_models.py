@@ -106,3 +106,22 @@ def test_generator_distributions(spark):
     assert "2026-03-01T00:00:00" <= r["first"] and r["last"] <= "2026-03-31T00:00:00"
     shares = [x[1] / 20000 for x in g.groupBy("channel").count().collect()]
     assert all(0.18 < s < 0.22 for s in shares)
+
+
+def test_clusters_are_nearest_centres(spark, data_root):
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+
+    c = clean(spark, data_root)
+    model, feats = models.fit_behaviour_model(c, k=4)
+    centres = np.array(model.stages[-1].clusterCenters())
+    rows = model.transform(feats).select("account_id", "cluster", vector_to_array("features").alias("v")).collect()
+    x = np.array([r["v"] for r in rows])
+    nearest = np.argmin(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+    assert (nearest == np.array([r["cluster"] for r in rows])).all()
+    # the standardised features really are standardised
+    assert np.allclose(x.mean(axis=0), 0, atol=1e-6) and np.allclose(x.std(axis=0, ddof=1)[x.std(axis=0) > 0], 1, atol=1e-6)
+    # and the distances reported by the job equal the brute-force ones
+    out = {r["account_id"]: r["distance_to_centre"] for r in models.account_behaviour_clusters(c, k=4).collect()}
+    brute = np.sqrt(((x - centres[nearest]) ** 2).sum(axis=1))
+    assert all(abs(out[r["account_id"]] - d) < 1e-9 for r, d in zip(rows, brute))
