@@ -125,3 +125,26 @@ def test_clusters_are_nearest_centres(spark, data_root):
     out = {r["account_id"]: r["distance_to_centre"] for r in models.account_behaviour_clusters(c, k=4).collect()}
     brute = np.sqrt(((x - centres[nearest]) ** 2).sum(axis=1))
     assert all(abs(out[r["account_id"]] - d) < 1e-9 for r, d in zip(rows, brute))
+
+
+def test_unusual_amounts_flag_planted_outliers(spark, data_root):
+    import statistics
+    from decimal import Decimal
+
+    b = os.path.join(data_root, "sf0.01")
+    history = jobs.read_ledger(spark, b)
+    by_account = {}
+    for r in history.where(F.col("amount").isNotNull()).select("account_id", "amount").collect():
+        by_account.setdefault(r[0], []).append(float(r[1]))
+    # an account with a real spread of amounts
+    acct, xs = next((a, v) for a, v in sorted(by_account.items())
+                    if len(v) >= 30 and statistics.median([abs(x - statistics.median(v)) for x in v]) > 1)
+    med = statistics.median(xs)
+    mad = statistics.median([abs(x - med) for x in xs])
+    # made-up new transactions: one at the account's median, one far outside its spread
+    new = spark.createDataFrame(
+        [("usual", acct, Decimal(f"{med:.2f}"), False), ("odd", acct, Decimal(f"{med + 50 * mad:.2f}"), False)],
+        "transaction_id string, account_id string, amount decimal(12,2), is_high_value boolean")
+    got = {r["transaction_id"]: r for r in models.score_unusual_amounts(history, new).collect()}
+    assert got["usual"]["own_baseline"] and not got["usual"]["is_unusual"]
+    assert got["odd"]["is_unusual"] and got["odd"]["score"] > 10
