@@ -14,11 +14,11 @@ proportional to the delivery, not to the history.
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedguard.operators import gate
 from feedguard.sources import sinks
@@ -27,12 +27,27 @@ from feedguard.sources.schemas import CLEAN_SCHEMA
 DELIVERY_KEY = "delivery_key"
 
 
-def delivery_key(feed_file: str, landed_at) -> str:
-    return hashlib.sha256(f"{feed_file}|{landed_at.isoformat()}".encode()).hexdigest()[:20]
+def delivery_key_column() -> F.Column:
+    """A stable key of a delivery: a hash of its file name and landing time."""
+    return F.substring(
+        F.sha2(F.concat_ws("|", F.col("feed_file"), F.col("landed_at").cast("string")), 256), 1, 20)
+
+
+def stage_landing(feed: DataFrame, path: str) -> DataFrame:
+    """Write the landed feed once, partitioned by delivery, and return it read back.
+
+    Each load step then reads only its deliveries' partitions instead of scanning the
+    whole feed. The staged copy is the landing area the load owns.
+    """
+    feed.withColumn(DELIVERY_KEY, delivery_key_column()).write.mode("overwrite").partitionBy(
+        DELIVERY_KEY).parquet(path)
+    # an explicit schema keeps the key text (partition values would otherwise be type-inferred)
+    schema = T.StructType(feed.schema.fields + [T.StructField(DELIVERY_KEY, T.StringType(), True)])
+    return feed.sparkSession.read.schema(schema).parquet(path)
 
 
 def _paths(work_dir: str) -> dict[str, str]:
-    return {n: posixpath.join(work_dir, n) for n in ("clean", "rejected", "load_log", "never_landed")}
+    return {n: posixpath.join(work_dir, n) for n in ("clean", "rejected", "load_log", "never_landed", "landing")}
 
 
 def loaded_keys(spark: SparkSession, work_dir: str) -> set[str]:
@@ -64,19 +79,17 @@ def _prior_arrivals(spark: SparkSession, work_dir: str, current_keys: list[str])
     return out
 
 
-def load_deliveries(spark: SparkSession, feed: DataFrame, work_dir: str, step: list) -> None:
+def load_deliveries(spark: SparkSession, landing: DataFrame, work_dir: str, step: list) -> None:
     """Gate consecutive deliveries against the loaded history and write their partitions.
 
-    ``step`` holds (feed_file, landed_at) pairs. Their rows are selected by a join with
-    a table of those pairs (broadcast: its size is the step length), which also tags
-    each row with its delivery key. Within the step, duplicates follow ``ingest_seq``
-    exactly as across steps, so the result does not depend on the step length.
+    ``step`` holds (feed_file, landed_at, delivery key) rows of the staged landing
+    area; their rows are a partition-pruned read. Within the step, duplicates follow
+    ``ingest_seq`` exactly as across steps, so the result does not depend on the step
+    length.
     """
-    keys = [delivery_key(f, t) for f, t in step]
-    chosen = spark.createDataFrame(
-        [(f, t, k) for (f, t), k in zip(step, keys)], f"feed_file string, landed_at timestamp_ntz, {DELIVERY_KEY} string"
-    )
-    rows = feed.join(F.broadcast(chosen), ["feed_file", "landed_at"], "inner")
+    keys = [k for _, _, k in step]
+    chosen = spark.createDataFrame(step, f"feed_file string, landed_at timestamp_ntz, {DELIVERY_KEY} string")
+    rows = landing.where(F.col(DELIVERY_KEY).isin(keys))
     prior = _prior_arrivals(spark, work_dir, keys)
     if prior is not None:
         ids = rows.select(F.col("transaction_id").alias("_id")).distinct()
@@ -102,18 +115,20 @@ def run_resumable_load(spark: SparkSession, feed: DataFrame, manifest: DataFrame
     The delivery list (one row per delivery) is the only thing brought to the driver.
     """
     deliveries = (
-        feed.select("feed_file", "landed_at").distinct().orderBy("landed_at", "feed_file").collect()
+        feed.select("feed_file", "landed_at", delivery_key_column().alias(DELIVERY_KEY)).distinct()
+        .orderBy("landed_at", "feed_file").collect()
     )
     done = loaded_keys(spark, work_dir)
-    pending = [(d["feed_file"], d["landed_at"]) for d in deliveries
-               if delivery_key(d["feed_file"], d["landed_at"]) not in done]
+    pending = [(d["feed_file"], d["landed_at"], d[DELIVERY_KEY]) for d in deliveries if d[DELIVERY_KEY] not in done]
     if max_deliveries is not None:
         pending = pending[:max_deliveries]
     loaded = []
-    for i in range(0, len(pending), max(1, deliveries_per_step)):
-        step = pending[i:i + max(1, deliveries_per_step)]
-        load_deliveries(spark, feed, work_dir, step)
-        loaded.extend(delivery_key(f, t) for f, t in step)
+    if pending:
+        landing = stage_landing(feed, _paths(work_dir)["landing"])
+        for i in range(0, len(pending), max(1, deliveries_per_step)):
+            step = pending[i:i + max(1, deliveries_per_step)]
+            load_deliveries(spark, landing, work_dir, step)
+            loaded.extend(k for _, _, k in step)
     if manifest is not None:
         landed = feed.select("feed_file").distinct()
         never = manifest.join(landed, "feed_file", "left_anti").select(
