@@ -92,7 +92,10 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
     # Each tile of vectors goes to each of the numbered query tiles.
     tiles = _tiles(vectors, held, "tile").withColumnRenamed("tile_rows", "vectors").withColumn(
         "query_tile", F.explode(F.sequence(F.lit(0), F.lit((-(-asked // TILE) or 1) - 1)).cast("array<long>")))
-    found = tiles.join(groups, "query_tile").select("tile", "queries", "vectors").mapInArrow(
+    # A pair of tiles is little data but much work, so the pairs are spread by number, not size.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = tiles.join(groups, "query_tile").repartition(tasks, "tile", "query_tile")
+    found = pairs.select("tile", "queries", "vectors").mapInArrow(
         _tile_matches(k), "query_id long, tile long, vec_id long, score long")
     order = [F.desc("score"), F.asc("vec_id")]
     left = -(-held // TILE)
