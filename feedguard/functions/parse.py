@@ -23,10 +23,12 @@ from feedguard.functions.text import unicode_trim
 AMOUNT_TYPE = "decimal(12,2)"
 
 # A plain signed decimal numeral: optional sign, digits, optional fraction.
-NUMERAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMERAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# The same, and below zero.
+NEGATIVE_PATTERN = r"^-[0-9.]*[1-9][0-9.]*\z"
 
 # ISO 8601 local date-time without zone: date, 'T' or one space, time, optional 1-6 fraction digits.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,11 +36,22 @@ def _col(c: Column | str) -> Column:
 
 
 def amount_value(text: Column | str) -> Column:
-    """DECIMAL(12,2) amount of a text value, or null when it is not a plain numeral."""
+    """DECIMAL(12,2) amount of a text value, or null when it is not a plain numeral or has
+    more than ten whole digits."""
     trimmed = unicode_trim(_col(text))
     return F.when(trimmed.rlike(NUMERAL_PATTERN), trimmed.try_cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE)
 
 
+def amount_is_numeral(text: Column | str) -> Column:
+    """The text, without outer white space, is a plain signed decimal numeral of any length."""
+    return F.coalesce(unicode_trim(_col(text)).rlike(NUMERAL_PATTERN), F.lit(False))
+
+
+def amount_is_negative(text: Column | str) -> Column:
+    """The text is a numeral below zero. Never null; holds for amounts of any length."""
+    return amount_is_numeral(text) & unicode_trim(_col(text)).rlike(NEGATIVE_PATTERN)
+
+
 def timestamp_value(text: Column | str) -> Column:
     """TIMESTAMP_NTZ value of an ISO 8601 local date-time text, or null."""
     t = _col(text)
@@ -53,11 +66,9 @@ def is_blank(text: Column | str) -> Column:
     return t.isNull() | (t == "")
 
 
-def amount_unparseable(text: Column | str, value: Column | str | None = None) -> Column:
-    """The text is present (not null, not empty) but has no amount value."""
-    t = _col(text)
-    v = amount_value(t) if value is None else _col(value)
-    return ~is_blank(t) & v.isNull()
+def amount_unparseable(text: Column | str) -> Column:
+    """The text is present (not null, not empty) but no plain numeral."""
+    return ~is_blank(text) & ~amount_is_numeral(text)
 
 
 def timestamp_unparseable(text: Column | str, value: Column | str | None = None) -> Column:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from feedguard import config
 from feedguard.functions.derive import HIGH_VALUE_THRESHOLD, derived_columns
 from feedguard.functions.money import percentage
-from feedguard.functions.parse import amount_value, is_blank, timestamp_value
+from feedguard.functions.parse import amount_is_negative, amount_value, is_blank, timestamp_value
 
 AMOUNT_VALUE = "amount_value"
 TIMESTAMP_VALUE = "timestamp_value"
@@ -89,22 +89,12 @@ class GateSettings:
     channels: tuple[str, ...] = config.VALID_CHANNELS
 
 
-# Largest code list accepted from a table; a longer one is refused rather than shipped
-# to every task.
-MAX_CODES = 10_000
-
-
-def accepted_codes(codes: DataFrame, max_codes: int = MAX_CODES) -> tuple[str, ...]:
-    """The distinct non-null ``code`` values of a code-list frame, with a checked bound.
-
-    Code lists are small control tables; reading at most ``max_codes + 1`` values proves
-    the bound before the values become part of every task's expression.
-    """
-    rows = (codes.select("code").where(F.col("code").isNotNull()).distinct()
-            .orderBy("code").limit(max_codes + 1).collect())
-    if len(rows) > max_codes:
-        raise ValueError(f"code list longer than {max_codes} values")
-    return tuple(r["code"] for r in rows)
+def _with_accepted(df: DataFrame, column: str, codes: DataFrame | None, fixed: Iterable[str], flag: str) -> DataFrame:
+    """Add ``flag``: the value is not an accepted one. A code list of any length is joined."""
+    if codes is None:
+        return df.withColumn(flag, ~_accepted(F.col(column), fixed))
+    listed = codes.select(F.col("code").alias("_code")).where("_code is not null").distinct()
+    return df.join(listed, F.col(column) == F.col("_code"), "left").withColumn(flag, F.col("_code").isNull()).drop("_code")
 
 
 def tag(
@@ -136,10 +126,8 @@ def tag(
         df = feed if duplicate_col == dup else feed.withColumnRenamed(duplicate_col, dup)
     else:
         df = with_duplicate_flag(feed, id_col, order_col, prior_arrivals=prior_arrivals)
-    statuses = accepted_codes(status_codes) if status_codes is not None else settings.statuses
-    channels = accepted_codes(channel_codes) if channel_codes is not None else settings.channels
-    status_ok = _accepted(F.col("status"), statuses)
-    channel_ok = _accepted(F.col("channel"), channels)
+    df = _with_accepted(df, "status", status_codes, settings.statuses, flag_name(config.INVALID_STATUS))
+    df = _with_accepted(df, "channel", channel_codes, settings.channels, flag_name(config.INVALID_CHANNEL))
 
     amount = amount_value("amount")
     ts = timestamp_value("transaction_timestamp")
@@ -147,10 +135,8 @@ def tag(
     flags = {
         flag_name(config.MISSING_ACCOUNT_ID): is_blank("account_id"),
         flag_name(config.MISSING_TIMESTAMP): is_blank("transaction_timestamp"),
-        flag_name(config.INVALID_STATUS): ~status_ok,
-        flag_name(config.INVALID_CHANNEL): ~channel_ok,
         flag_name(config.NEGATIVE_DEPOSIT_AMOUNT): F.coalesce(
-            (F.col("transaction_type") == "DEPOSIT") & (F.col(AMOUNT_VALUE) < 0), F.lit(False)
+            (F.col("transaction_type") == "DEPOSIT") & amount_is_negative("amount"), F.lit(False)
         ),
         flag_name(config.INVALID_TIMESTAMP): ~is_blank("transaction_timestamp") & F.col(TIMESTAMP_VALUE).isNull(),
     }
@@ -236,23 +222,16 @@ def quality_report(tagged: DataFrame) -> DataFrame:
 
 
 def format_quality_report(row) -> str:
-    """Printable summary of a quality-report row; rates to one decimal."""
+    """Summary of a quality-report row for people: a sentence with the pass rate, then the
+    share of rows that each rule rejects, highest first; rates to one decimal."""
     total = row["total_records"]
-    denom = max(total, 1)
-    rule_lines = [f"  - {flag_name(c)}: {row[flag_name(c)]}" for c in config.RULE_CODES]
-    lines = [
-        "=" * 50,
-        "DATA QUALITY REPORT",
-        "=" * 50,
-        f"Total records processed : {total}",
-        f"Passed validation       : {row['passed_records']} ({row['passed_records'] / denom:.1%})",
-        f"Failed validation       : {row['failed_records']} ({row['failed_records'] / denom:.1%})",
-        "-" * 50,
-        "Issues breakdown:",
-        *rule_lines,
-        "=" * 50,
-    ]
-    return "\n".join(lines)
+
+    def share(n: int) -> str:
+        return f"{100 * n / total:.1f} %" if total else "0.0 %"
+
+    text = f"{row['passed_records']} of {total} feed rows are clean ({share(row['passed_records'])})."
+    failed = sorted(((row[flag], flag) for flag in RULE_FLAGS if row[flag]), key=lambda x: (-x[0], x[1]))
+    return "\n".join([text, *(f"{share(n):>8} {flag.replace('_', ' ')} ({n})" for n, flag in failed)])
 
 
 # ---- reference SQL (DuckDB) ------------------------------------------------------------

@@ -111,7 +111,7 @@ CATEGORY_NORMALIZATION_PROFILE_SQL = _PROFILING_SQL["category_normalization_prof
 
 
 # Account ids as the sender issues them: 'ACC' followed by nine digits.
-ACCOUNT_ID_PATTERN = r"^ACC[0-9]{9}$"
+ACCOUNT_ID_PATTERN = r"^ACC[0-9]{9}\z"
 
 
 def account_id_format_audit(feed: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def render_as_feed(table: DataFrame) -> DataFrame:
     return table.select(
         "transaction_id", "account_id", "transaction_type", "channel",
         F.col("amount").cast("string").alias("amount"), "currency", "status",
-        F.date_format("transaction_timestamp", "yyyy-MM-dd'T'HH:mm:ss").alias("transaction_timestamp"),
+        F.translate(F.col("transaction_timestamp").cast("string"), " ", "T").alias("transaction_timestamp"),
     )
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,10 +27,15 @@ from feedguard.sources.schemas import CLEAN_SCHEMA
 DELIVERY_KEY = "delivery_key"
 
 
-def delivery_key_column() -> F.Column:
-    """A stable key of a delivery: a hash of its file name and landing time."""
-    return F.substring(
-        F.sha2(F.concat_ws("|", F.col("feed_file"), F.col("landed_at").cast("string")), 256), 1, 20)
+# What later deliveries need of the rows already loaded, and the load log.
+ARRIVAL_SCHEMA = f"transaction_id string, ingest_seq long, {DELIVERY_KEY} string"
+LOG_SCHEMA = f"{DELIVERY_KEY} string, feed_file string, landed_at timestamp_ntz"
+
+
+def delivery_key_column() -> Column:
+    """The key of a delivery: its file name and landing time. The time has a fixed form and
+    comes last, so different deliveries have different keys."""
+    return F.concat_ws("|", F.col("feed_file"), F.col("landed_at").cast("string"))
 
 
 def stage_landing(feed: DataFrame, path: str) -> DataFrame:
@@ -39,7 +44,8 @@ def stage_landing(feed: DataFrame, path: str) -> DataFrame:
     Each load step then reads only its deliveries' partitions instead of scanning the
     whole feed. The staged copy is the landing area the load owns.
     """
-    feed.withColumn(DELIVERY_KEY, delivery_key_column()).write.mode("overwrite").partitionBy(
+    keyed = feed.withColumn(DELIVERY_KEY, delivery_key_column()).repartitionByRange(DELIVERY_KEY, "ingest_seq")
+    keyed.write.mode("overwrite").partitionBy(
         DELIVERY_KEY).parquet(path)
     # an explicit schema keeps the key text (partition values would otherwise be type-inferred)
     schema = T.StructType(feed.schema.fields + [T.StructField(DELIVERY_KEY, T.StringType(), True)])
@@ -54,7 +60,7 @@ def loaded_keys(spark: SparkSession, work_dir: str) -> set[str]:
     log = _paths(work_dir)["load_log"]
     if not sinks.path_exists(spark, log):
         return set()
-    return {r[DELIVERY_KEY] for r in spark.read.parquet(log).select(DELIVERY_KEY).distinct().collect()}
+    return {r[DELIVERY_KEY] for r in spark.read.schema(LOG_SCHEMA).parquet(log).select(DELIVERY_KEY).distinct().collect()}
 
 
 def _prior_arrivals(spark: SparkSession, work_dir: str, current_keys: list[str]) -> DataFrame | None:
@@ -69,7 +75,7 @@ def _prior_arrivals(spark: SparkSession, work_dir: str, current_keys: list[str])
     parts = []
     for name in ("clean", "rejected"):
         if sinks.path_exists(spark, p[name]):
-            df = spark.read.parquet(p[name]).where(~F.col(DELIVERY_KEY).isin(current_keys))
+            df = spark.read.schema(ARRIVAL_SCHEMA).parquet(p[name]).where(~F.col(DELIVERY_KEY).isin(current_keys))
             parts.append(df.select("transaction_id", "ingest_seq"))
     if not parts:
         return None
@@ -139,7 +145,7 @@ def run_resumable_load(spark: SparkSession, feed: DataFrame, manifest: DataFrame
 
 def read_loaded_clean(spark: SparkSession, work_dir: str) -> DataFrame:
     """The clean table after the loaded deliveries, in the thirteen published columns."""
-    return spark.read.parquet(_paths(work_dir)["clean"]).select(*CLEAN_SCHEMA.fieldNames())
+    return spark.read.schema(CLEAN_SCHEMA).parquet(_paths(work_dir)["clean"]).select(*CLEAN_SCHEMA.fieldNames())
 
 
 def read_never_landed(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -7,19 +7,18 @@ restartable jobs use that marker to decide what is already done.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Options that keep CSV text exactly as it was: no white-space trimming, doubled quotes
-# for embedded quotes, and ``\N`` for null so that null and the empty string stay
-# distinct (the empty string is written as ``""``). The literal two-character text
-# ``\N`` is therefore read back as null.
+# Options that keep CSV text exactly as it was: no white-space trimming and doubled quotes
+# for embedded quotes. Null is written as nothing and empty text as ``""``.
 CSV_OPTIONS = {
     "header": True,
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -53,9 +52,15 @@ def write_text_csv(df: DataFrame, path: str) -> None:
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read CSV written by ``write_text_csv``: every column text, values exactly as written."""
+    """Read CSV written by ``write_text_csv``: every column text, values exactly as written.
+
+    The reader gives quoted empty text a name of its own, random so that no value has it;
+    it becomes empty text again, and only absent values stay null.
+    """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.schema(schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
+    empty = uuid.uuid4().hex
+    read = spark.read.schema(schema).options(multiLine=True, emptyValue=empty, **CSV_OPTIONS).csv(path)
+    return read.select([F.when(F.col(c) == empty, "").otherwise(F.col(c)).alias(c) for c in columns])
 
 
 def export_partitioned(df: DataFrame, path: str, column: str, order_key: str | None = None,

@@ -1,9 +1,9 @@
 """The primary gate as a Structured Streaming job over landing deliveries.
 
 Deliveries land as Parquet files in a folder; the file source reads them in landing
-order. Duplicate detection is keyed streaming state (``dedup_state``); the other six
-rules, the derived fields and every output are plain batch operations applied to each
-micro-batch in ``foreachBatch``. Each output is a Parquet table partitioned by
+order. Each micro-batch goes through the batch gate in ``foreachBatch``. For the duplicate
+rule, the first arrival of every id is stored per micro-batch, and a batch is compared with
+those stored before it that have one of its ids. Each output is a Parquet table partitioned by
 ``batch_id`` and every micro-batch replaces only its own partition, so a batch replayed
 after a restart (same id, same input, from the checkpoint) rewrites identical rows:
 each row is output exactly once.
@@ -31,10 +31,8 @@ from feedguard import config
 from feedguard.functions.money import mean_to_cents, percentage
 from feedguard.operators import gate
 from feedguard.operators.ledger import merge_clean_into_ledger
-from feedguard.session import ship_package
 from feedguard.sources import sinks
 from feedguard.sources.schemas import CLEAN_SCHEMA, FEED_SCHEMA, REJECTED_SCHEMA, select_schema
-from feedguard.streaming.dedup_state import DUPLICATE_FLAG, flag_duplicates
 
 ALL_OUTPUTS = ("clean", "rejected", "daily_kpis", "file_quality", "alerts", "ledger")
 BATCH = "batch_id"
@@ -53,14 +51,27 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
 
 
+def _earlier_arrivals(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame | None:
+    """First arrivals of the batch's ids in earlier batches. The batch's own are left out, so
+    a batch that is processed again after a restart gives the same result."""
+    spark, path = batch.sparkSession, posixpath.join(out_dir, "arrivals")
+    if not sinks.path_exists(spark, path):
+        return None
+    stored = spark.read.schema(f"transaction_id string, ingest_seq long, {BATCH} long").parquet(path).where(F.col(BATCH) < batch_id)
+    ids = batch.select(F.col("transaction_id").alias("_id")).distinct()
+    return stored.join(ids, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_semi").drop(BATCH)
+
+
 def _batch_writer(out_dir: str, outputs: tuple[str, ...]):
     def process(batch: DataFrame, batch_id: int) -> None:
         tagged = (
-            gate.tag(batch, duplicate_col=DUPLICATE_FLAG)
+            gate.tag(batch, prior_arrivals=_earlier_arrivals(batch, out_dir, batch_id))
             .select(*gate.output_columns(("feed_file", "landed_at")))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         try:
+            firsts = tagged.groupBy("transaction_id").agg(F.min("ingest_seq").alias("ingest_seq"))
+            _write_batch_partition(firsts, posixpath.join(out_dir, "arrivals"), batch_id)
             clean = tagged.where(gate.is_clean()).select(*gate.clean_columns(), "ingest_seq", "feed_file", "landed_at")
 
             def p(name: str) -> str:
@@ -113,9 +124,7 @@ def start_gate_stream(
     ``available_now`` processes everything landed so far and stops (a scheduled,
     restartable run); otherwise the query keeps running on a ``processing_time`` trigger.
     """
-    ship_package(spark)
-    flagged = flag_duplicates(read_landing(spark, landing_glob, max_files_per_trigger))
-    w = flagged.writeStream.foreachBatch(_batch_writer(out_dir, tuple(outputs))).option(
+    w = read_landing(spark, landing_glob, max_files_per_trigger).writeStream.foreachBatch(_batch_writer(out_dir, tuple(outputs))).option(
         "checkpointLocation", checkpoint_dir)
     if available_now:
         w = w.trigger(availableNow=True)
@@ -124,8 +133,20 @@ def start_gate_stream(
     return w.start()
 
 
+# Columns of the outputs, so that an output without rows can be read too.
+OUTPUT_SCHEMAS = {
+    "clean": CLEAN_SCHEMA,
+    "rejected": REJECTED_SCHEMA,
+    "ledger_deltas": CLEAN_SCHEMA,
+    "daily_kpis": "transaction_date date, rows long, total decimal(22,2), amounts long",
+    "file_quality": "feed_file string, landed_at timestamp_ntz, raw_rows long, clean_rows long, rejected_rows long, duplicate_rows long",
+    "alerts": "transaction_id string, account_id string, amount decimal(12,2), channel string, status string, "
+              "transaction_timestamp timestamp_ntz, feed_file string, landed_at timestamp_ntz",
+}
+
+
 def _read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(out_dir, name))
+    return spark.read.schema(OUTPUT_SCHEMAS[name]).parquet(posixpath.join(out_dir, name))
 
 
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -153,7 +174,7 @@ def read_file_quality(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read(spark, out_dir, "alerts").drop(BATCH)
+    return _read(spark, out_dir, "alerts")
 
 
 def read_ledger(spark: SparkSession, out_dir: str, base: DataFrame) -> DataFrame:

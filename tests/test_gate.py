@@ -1,129 +1,70 @@
-"""The gate: the original unit cases restated on Spark, plus the edge cases."""
+"""The gate on one feed that breaks each rule in several ways. All values are made up."""
 
 from decimal import Decimal
 
+import pytest
 from feedguard.operators import gate
 from rows import feed
 
-
-def run(spark, *changes):
-    tagged = gate.tag(feed(spark, *changes))
-    clean = gate.clean_rows(tagged).collect()
-    rejected = gate.rejected_rows(tagged).orderBy("ingest_seq").collect()
-    report = gate.quality_report(tagged).collect()[0]
-    return clean, rejected, report
-
-
-def test_valid_row_passes(spark):
-    clean, rejected, report = run(spark, {})
-    assert len(clean) == 1 and not rejected
-    assert report["passed_records"] == 1 and report["failed_records"] == 0
-    assert report["pass_rate_pct"] == 100.0
-
-
-def test_empty_account_rejected(spark):
-    clean, rejected, report = run(spark, {"account_id": ""})
-    assert not clean and len(rejected) == 1
-    assert report["missing_account_id"] == 1
-
-
-def test_spaces_account_passes(spark):
-    clean, _, _ = run(spark, {"account_id": "   "})
-    assert len(clean) == 1
-
-
-def test_missing_timestamp(spark):
-    clean, rejected, report = run(spark, {"transaction_timestamp": ""})
-    assert not clean and report["missing_timestamp"] == 1
-    assert rejected[0]["reject_reason"] == "MISSING_TIMESTAMP;"
-
-
-def test_duplicate_keeps_first(spark):
-    clean, rejected, report = run(spark, {"transaction_id": "txn-dup", "amount": "100"},
-                                  {"transaction_id": "txn-dup", "amount": "200"})
-    assert len(clean) == 1 and clean[0]["amount"] == Decimal("100.00")
-    assert len(rejected) == 1 and report["duplicate_transaction_id"] == 1
-
-
-def test_invalid_status_and_channel(spark):
-    _, _, r1 = run(spark, {"status": "NOT_A_REAL_STATUS"})
-    _, _, r2 = run(spark, {"channel": "CARRIER_PIGEON"})
-    assert r1["invalid_status"] == 1 and r1["passed_records"] == 0
-    assert r2["invalid_channel"] == 1 and r2["passed_records"] == 0
-
-
-def test_null_status_fails_and_padding_fails(spark):
-    _, rejected, report = run(spark, {"status": None}, {"transaction_id": "b", "channel": " online "})
-    assert report["invalid_status"] == 1 and report["invalid_channel"] == 1
-    assert len(rejected) == 2
-
-
-def test_negative_deposit_rules(spark):
-    _, _, r = run(spark, {"transaction_type": "DEPOSIT", "amount": "-50"})
-    assert r["negative_deposit_amount"] == 1
-    clean, _, _ = run(spark, {"transaction_type": "WITHDRAWAL", "amount": "-50"})
-    assert len(clean) == 1
-    clean, _, _ = run(spark, {"transaction_type": "DEPOSIT", "amount": "0"},
-                      {"transaction_id": "b", "transaction_type": "deposit", "amount": "-1"},
-                      {"transaction_id": "c", "transaction_type": "DEPOSIT", "amount": "oops"})
-    assert len(clean) == 3
-
-
-def test_summary_text(spark):
-    _, _, report = run(spark, {}, {"account_id": ""})
+# Changes to a valid row, and the reject reason that the rules give it.
+CASES = [
+    ({"transaction_id": "m1", "account_id": None}, "MISSING_ACCOUNT_ID;"),
+    ({"transaction_id": "m2", "account_id": " "}, ""),
+    ({"transaction_id": "m3", "transaction_timestamp": None}, "MISSING_TIMESTAMP;"),
+    ({"transaction_id": "m4", "account_id": "", "transaction_timestamp": "", "status": "DONE", "channel": "FAX"},
+     "MISSING_ACCOUNT_ID;MISSING_TIMESTAMP;INVALID_STATUS;INVALID_CHANNEL;"),
+    ({"transaction_id": "s1", "status": "Pending"}, "INVALID_STATUS;"),
+    ({"transaction_id": "s2", "status": "REVERSED\u00a0"}, "INVALID_STATUS;"),
+    ({"transaction_id": "c1", "channel": None}, "INVALID_CHANNEL;"),
+    ({"transaction_id": "c2", "channel": "POS "}, "INVALID_CHANNEL;"),
+    ({"transaction_id": "d1", "transaction_type": "DEPOSIT"}, "NEGATIVE_DEPOSIT_AMOUNT;"),
+    ({"transaction_id": "d2", "transaction_type": "DEPOSIT", "amount": " -0.01\t"}, "NEGATIVE_DEPOSIT_AMOUNT;"),
+    ({"transaction_id": "d3", "transaction_type": "DEPOSIT", "amount": "-0.00"}, ""),
+    ({"transaction_id": "d4", "transaction_type": "DEPOSIT", "amount": "-3,20"}, ""),
+    ({"transaction_id": "d5", "transaction_type": "Deposit"}, ""),
+    ({"transaction_id": "d6", "transaction_type": "DEPOSIT", "amount": "-99999999999.99"}, "NEGATIVE_DEPOSIT_AMOUNT;"),
+    ({"transaction_id": "t1", "transaction_timestamp": "2026-02-29T08:15:00"}, "INVALID_TIMESTAMP;"),
+    ({"transaction_id": "t2", "transaction_timestamp": "17/02/2026 16:42"}, "INVALID_TIMESTAMP;"),
+    ({"transaction_id": "t3", "transaction_timestamp": "2026-02-17T16:42:05\n"}, "INVALID_TIMESTAMP;"),
+    ({"transaction_id": "t4", "transaction_timestamp": "2026-02-17 16:42:05.0407"}, ""),
+]
+
+
+def test_each_row_gets_its_reasons(spark):
+    tagged = gate.tag(feed(spark, *[changes for changes, _ in CASES]))
+    found = {r.transaction_id: r for r in tagged.collect()}
+    assert {i: r.reject_reason for i, r in found.items()} == {c["transaction_id"]: reason for c, reason in CASES}
+    assert all(r.failed_rules == r.reject_reason.count(";") for r in found.values())
+    clean, rejected = gate.clean_rows(tagged).collect(), gate.rejected_rows(tagged).collect()
+    assert len(clean) == sum(not reason for _, reason in CASES) and len(clean) + len(rejected) == len(CASES)
+    assert {r.transaction_id: r.amount for r in clean}["d4"] is None
+
+
+def test_the_first_arrival_of_an_id_is_kept(spark):
+    rows = [("x", 40, "CLOSED"), ("x", 12, "CLOSED"), ("x", 55, "PENDING"), (None, 9, "PENDING"), (None, 70, "PENDING"), ("", 8, "PENDING")]
+    tagged = gate.tag(feed(spark, *[{"transaction_id": i, "ingest_seq": n, "status": s} for i, n, s in rows]))
+    assert {r.ingest_seq: r.reject_reason for r in tagged.collect()} == {
+        12: "INVALID_STATUS;", 40: "DUPLICATE_TRANSACTION_ID;INVALID_STATUS;", 55: "DUPLICATE_TRANSACTION_ID;",
+        9: "", 70: "DUPLICATE_TRANSACTION_ID;", 8: ""}
+
+
+def test_report_counts_rows_and_rules(spark):
+    tagged = gate.tag(feed(spark, *[changes for changes, _ in CASES]))
+    report = gate.quality_report(tagged).first()
+    assert (report.total_records, report.passed_records, report.pass_rate_pct) == (18, 5, 27.78)
+    assert {f: report[f] for f in gate.RULE_FLAGS} == {
+        "missing_account_id": 2, "missing_timestamp": 2, "duplicate_transaction_id": 0, "invalid_status": 3,
+        "invalid_channel": 3, "negative_deposit_amount": 3, "invalid_timestamp": 3}
     text = gate.format_quality_report(report)
-    assert "Total records processed : 2" in text
-    assert "Passed validation" in text and "(50.0%)" in text
-
-
-def test_all_reasons_in_rule_order(spark):
-    _, rejected, report = run(spark, {}, {"account_id": ""})
-    assert rejected[0]["reject_reason"] == "MISSING_ACCOUNT_ID;DUPLICATE_TRANSACTION_ID;"
-    assert report["failed_records"] == 1
-    assert report["missing_account_id"] + report["duplicate_transaction_id"] == 2
-
-
-def test_invalid_first_copy_still_counts_as_first(spark):
-    clean, rejected, _ = run(spark, {"status": "BAD"}, {})
-    assert not clean
-    assert [r["reject_reason"] for r in rejected] == ["INVALID_STATUS;", "DUPLICATE_TRANSACTION_ID;"]
-
-
-def test_null_ids_equal_each_other(spark):
-    clean, rejected, _ = run(spark, {"transaction_id": None}, {"transaction_id": None})
-    assert len(clean) == 1 and rejected[0]["reject_reason"] == "DUPLICATE_TRANSACTION_ID;"
-
-
-def test_invalid_timestamp_and_amount_parsing(spark):
-    clean, rejected, report = run(
-        spark,
-        {"transaction_timestamp": "25/12/2025 04:40"},
-        {"transaction_id": "b", "transaction_timestamp": "2026-02-30T10:00:00"},
-        {"transaction_id": "c", "transaction_timestamp": "2026-01-01 10:00:00.123456", "amount": " 12.5 "},
-        {"transaction_id": "d", "amount": "6,80"},
-        {"transaction_id": "e", "amount": "NaN"},
-    )
-    assert report["invalid_timestamp"] == 2
-    amounts = {r["transaction_id"]: r["amount"] for r in clean}
-    assert amounts == {"c": Decimal("12.50"), "d": None, "e": None}
-
-
-def test_empty_feed(spark):
-    empty = feed(spark).limit(0)
-    report = gate.quality_report(gate.tag(empty)).collect()[0]
-    assert report["total_records"] == 0 and report["pass_rate_pct"] == 0.0
-
-
-def test_clean_plus_rejected_is_input(spark):
-    f = feed(spark, {}, {"account_id": ""}, {"status": "X"}, {"transaction_id": "z"})
-    tagged = gate.tag(f)
-    assert gate.clean_rows(tagged).count() + gate.rejected_rows(tagged).count() == f.count()
-
-
-def test_code_lists_replace_fixed_values(spark):
-    f = feed(spark, {"status": "COMPLETED"}, {"transaction_id": "b", "status": "SETTLED"})
-    codes = spark.createDataFrame([("SETTLED",), ("COMPLETED",), (None,)], "code string")
-    tagged = gate.tag(f, status_codes=codes)
-    assert gate.quality_report(tagged).first()["invalid_status"] == 0
-    narrower = spark.createDataFrame([("SETTLED",)], "code string")
-    assert gate.quality_report(gate.tag(f, status_codes=narrower)).first()["invalid_status"] == 1
+    assert text.startswith("5 of 18 feed rows are clean (27.8 %).") and "16.7 % invalid status (3)" in text
+    nothing = gate.quality_report(tagged.limit(0)).first()
+    assert (nothing.total_records, nothing.pass_rate_pct) == (0, 0.0)
+    assert gate.format_quality_report(nothing) == "0 of 0 feed rows are clean (0.0 %)."
+
+
+@pytest.mark.parametrize("length", [1, 12_000])
+def test_code_lists_of_any_length_replace_the_fixed_values(spark, length):
+    codes = spark.range(length).selectExpr("concat('CODE', id) AS code").union(spark.createDataFrame([(None,), ("CODE0",)], "code string"))
+    rows = feed(spark, {"transaction_id": "1", "status": "CODE0"}, {"transaction_id": "2"}, {"transaction_id": "3", "status": None})
+    tagged = gate.tag(rows, status_codes=codes)
+    assert sorted((r.transaction_id, r.reject_reason) for r in tagged.collect()) == [("1", ""), ("2", "INVALID_STATUS;"), ("3", "INVALID_STATUS;")]

@@ -60,8 +60,8 @@ def test_staging_normalises_and_keeps_bad_rows(spark):
     f = feed(spark, {"channel": " pos ", "status": " pending", "account_id": " ACC1 "},
              {"transaction_id": "b", "account_id": "  ", "transaction_type": "DEPOSIT", "amount": "-1"})
     rows = {r["transaction_id"]: r for r in profiles.mart_staging(f).collect()}
-    assert rows["txn-001"]["channel"] == "POS" and rows["txn-001"]["status"] == "PENDING"
-    assert rows["txn-001"]["account_id"] == "ACC1" and rows["b"]["account_id"] is None
+    assert rows["7c1e-41"]["channel"] == "POS" and rows["7c1e-41"]["status"] == "PENDING"
+    assert rows["7c1e-41"]["account_id"] == "ACC1" and rows["b"]["account_id"] is None
     assert profiles.mart_fact(profiles.mart_staging(f)).count() == 1
 
 
@@ -69,7 +69,7 @@ def test_assertions_pass_and_fail(spark):
     good = profiles.mart_staging(feed(spark, {}, {"transaction_id": "b"}))
     assert assertions.assert_unique(good).count() == 0
     raw = feed(spark, {}, {}, {"transaction_id": None}, {"transaction_id": None})
-    assert [(r[0], r[1]) for r in assertions.assert_unique(raw).collect()] == [("txn-001", 2)]
+    assert [(r[0], r[1]) for r in assertions.assert_unique(raw).collect()] == [("7c1e-41", 2)]
     bad = profiles.mart_staging(feed(spark, {"channel": "fax"}, {"transaction_id": "b", "status": None}))
     got = {(r[0], r[1]): r[2] for r in assertions.assert_accepted_values(bad, assertions.STAGING_ACCEPTED).collect()}
     assert got == {("channel", "FAX"): 1}
@@ -105,7 +105,7 @@ def test_lean_run_publishes(spark, scratch):
     assert read_lean_clean(spark, scratch).count() == 2
     assert run.funnel["duplicates_removed"] == 1 and run.funnel["pass_rate_pct"] == 66.67
     summary = spark.read.parquet(scratch + "/channel_summary").first()
-    assert summary["transaction_count"] == 2 and str(summary["total_amount"]) == "105.00"
+    assert summary["transaction_count"] == 2 and str(summary["total_amount"]) == "-68.15"
     assert [r["rank"] for r in run.top_accounts] == [1, 2]
 
 

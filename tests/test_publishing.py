@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import compare
@@ -25,7 +26,7 @@ def test_quarantine_run_publishes_consistent_tables(spark, data_root, scratch):
     n_rejected = read_rejected(spark, scratch).count()
     assert n_clean + n_rejected == f.count()
     assert run.report["passed_records"] == n_clean
-    assert "Total records processed" in run.report_text
+    assert f"{n_clean} of {n_clean + n_rejected} feed rows" in run.report_text
     assert read_quarantine_csv(spark, scratch).count() == n_rejected
     # a second run replaces both tables with the same content
     run_quarantine_etl(f, scratch)
@@ -34,23 +35,23 @@ def test_quarantine_run_publishes_consistent_tables(spark, data_root, scratch):
 
 def test_quarantine_csv_keeps_every_character(spark, scratch):
     # made-up rows with awkward text
-    f = feed(spark, {"channel": " online ", "account_id": ""}, {"transaction_id": "b", "status": 'say "hi", ok'},
+    f = feed(spark, {"channel": " online ", "account_id": ""}, {"transaction_id": "b", "status": 'say "hi", ok', "account_id": "\\N"},
              {"transaction_id": "c", "channel": " POS", "currency": None, "amount": "-50"},
              {"transaction_id": "d", "transaction_type": "DEPOSIT", "amount": "-50", "memo": "x"})
     rejected = gate.rejected_rows(gate.tag(f))
     path = os.path.join(scratch, "q.csv")
     sinks.write_text_csv(rejected, path)
     back = sinks.read_text_csv(spark, path, rejected.columns).orderBy(F.col("ingest_seq").cast("long")).collect()
-    assert [r["channel"] for r in back] == [" online ", "ONLINE", " POS", "ONLINE"]
+    assert [r["channel"] for r in back] == [" online ", "BRANCH", " POS", "BRANCH"]
     assert back[0]["account_id"] == "" and back[2]["currency"] is None
-    assert back[1]["status"] == 'say "hi", ok'
+    assert back[1]["status"] == 'say "hi", ok' and back[1]["account_id"] == "\\N"
     assert back[3]["amount"] == "-50.00"
     sinks.write_text_csv(rejected.limit(0), path)
     assert sinks.read_text_csv(spark, path, rejected.columns).count() == 0
 
 
 def test_partitioned_export_round_trip(spark, scratch):
-    f = feed(spark, {}, {"transaction_id": "b", "transaction_timestamp": "2026-01-02T00:00:00"},
+    f = feed(spark, {"transaction_timestamp": "2026-01-01T10:00:00"}, {"transaction_id": "b", "transaction_timestamp": "2026-01-02T00:00:00"},
              {"transaction_id": "c", "transaction_timestamp": "2026-01-02T23:00:00"})
     clean = gate.clean_rows(gate.tag(f))
     path = os.path.join(scratch, "export")
@@ -103,3 +104,45 @@ def test_ledger_merge_is_idempotent(spark, data_root, scratch):
     v2 = ledger_merge.run_incremental_merge(spark, f, snapshot, scratch)
     assert v2 == v1 + 1
     assert sorted(ledger_merge.read_current(spark, root).collect(), key=repr) == rows
+
+
+@pytest.mark.parametrize("step", ["extract", "validate", "transform", "load"])
+@pytest.mark.parametrize("writes", [0, 1, 2])
+def test_staged_run_survives_a_stop_in_any_step(spark, scratch, monkeypatch, step, writes):
+    # The step is stopped before its first, second or third write: first while it runs for
+    # the first time, then while it is repeated.
+    path = os.path.join(scratch, "feed")
+    feed(spark, {}, {"transaction_id": "b", "account_id": ""}).write.parquet(path)
+    work, real, left = os.path.join(scratch, "work"), sinks.write_parquet, []
+
+    def stopping(df, target, *rest):
+        if not left:
+            raise InterruptedError
+        left.pop()
+        real(df, target, *rest)
+
+    def run_stopped(action):
+        left[:] = [None] * writes
+        with monkeypatch.context() as m:
+            m.setattr(sinks, "write_parquet", stopping)
+            try:
+                action()
+            except InterruptedError:
+                pass
+
+    before = staged.STEPS[:staged.STEPS.index(step)]
+    if before:
+        staged.run_staged_etl(spark, path, work, stop_after=before[-1])
+    again = {"extract": lambda: staged.extract(spark, path, work)}.get(step, lambda: getattr(staged, step)(spark, work))
+    for _ in range(2):
+        run_stopped(again)
+        staged.run_staged_etl(spark, path, work)
+        assert [r.transaction_id for r in staged.read_published_clean(spark, work).collect()] == ["7c1e-41"]
+        report = staged.read_quality_report(spark, work).first()
+        assert (report.total_records, report.missing_account_id) == (2, 1)
+
+
+def test_deliveries_load_when_the_first_has_no_rejected_row(spark, scratch):
+    rows = feed(spark, {}, {"feed_file": "later.csv", "transaction_id": "b"}, {"feed_file": "later.csv"})
+    resumable.run_resumable_load(spark, rows, None, scratch)
+    assert sorted(r.transaction_id for r in resumable.read_loaded_clean(spark, scratch).collect()) == ["7c1e-41", "b"]

@@ -146,5 +146,5 @@ def test_unusual_amounts_flag_planted_outliers(spark, data_root):
         [("usual", acct, Decimal(f"{med:.2f}"), False), ("odd", acct, Decimal(f"{med + 50 * mad:.2f}"), False)],
         "transaction_id string, account_id string, amount decimal(12,2), is_high_value boolean")
     got = {r["transaction_id"]: r for r in models.score_unusual_amounts(history, new).collect()}
-    assert got["usual"]["own_baseline"] and not got["usual"]["is_unusual"]
+    assert got["usual"]["own_weight"] > 0.5 and not got["usual"]["is_unusual"]
     assert got["odd"]["is_unusual"] and got["odd"]["score"] > 10

@@ -61,16 +61,14 @@ def test_stream_restart_matches_batch(spark, scratch):
     fq = {r["feed_file"]: r for r in gate_stream.read_file_quality(spark, out).collect()}
     assert fq["f2.csv"]["duplicate_rows"] == 2 and fq["f3.csv"]["clean_rows"] == 1
     ledger = spark.createDataFrame([], gate.clean_rows(tagged).schema).unionByName(
-        gate.clean_rows(gate.tag(feed(spark, {"transaction_id": "a", "status": "PENDING"}))))
+        gate.clean_rows(gate.tag(feed(spark, {"transaction_id": "a", "status": "FAILED"}))))
     merged = gate_stream.read_ledger(spark, out, ledger)
-    assert merged.where(F.col("transaction_id") == "a").first()["status"] == "COMPLETED"
+    assert merged.where(F.col("transaction_id") == "a").first()["status"] == "PENDING"
     assert merged.count() == gate.clean_rows(tagged).count()
 
 
-def test_hot_id_flags_in_small_arrow_batches(spark, scratch):
+def test_one_id_with_many_rows(spark, scratch):
     # made-up delivery: one id repeated many times in shuffled arrival order, plus others
-    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     spark.conf.set("spark.sql.shuffle.partitions", "2")
     try:
         order = [17, 3, 11, 5, 20, 8, 1, 14, 9, 2, 19, 6]
@@ -83,10 +81,17 @@ def test_hot_id_flags_in_small_arrow_batches(spark, scratch):
                                           max_files_per_trigger=1)
         q.awaitTermination()
     finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     clean = gate_stream.read_clean(spark, out).collect()
     rejected = gate_stream.read_rejected(spark, out).collect()
     assert sorted(r["transaction_id"] for r in clean) == ["hot", "t0", "t1", "t2", "t3"]
     hot_rejected = sorted(r["ingest_seq"] for r in rejected if r["transaction_id"] == "hot")
     assert hot_rejected == sorted(set(order + [50]) - {1})
+
+
+def test_outputs_without_rows_can_be_read(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    land(spark, landing, 0, feed(spark, {}))
+    gate_stream.start_gate_stream(spark, landing + "/*", out, ckpt).awaitTermination()
+    assert gate_stream.read_alerts(spark, out).count() == gate_stream.read_rejected(spark, out).count() == 0
+    assert gate_stream.read_clean(spark, out).count() == 1

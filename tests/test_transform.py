@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedguard.functions.derive import transform_transactions
@@ -15,33 +16,27 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, ",".join(f"{c} string" for c in cols))
 
 
-def row(ts="2026-03-14T15:30:00", amount="100.0", channel="ONLINE", status="COMPLETED"):
-    return ("t", "ACC1", "PAYMENT", channel, amount, "EUR", status, ts)
+def row(ts="2026-02-17T16:42:05", amount="-73.15", channel="BRANCH", status="PENDING"):
+    return ("t", "ACC000730915", "TRANSFER", channel, amount, "EUR", status, ts)
 
 
-def test_saturday_fields(spark):
-    r = transform_transactions(frame(spark, [row()])).collect()[0]
-    assert r["transaction_date"] == dt.date(2026, 3, 14)
-    assert r["transaction_hour"] == 15
-    assert r["day_of_week"] == "Saturday" and r["is_weekend"] is True
+@pytest.mark.parametrize("ts, day, weekend", [
+    ("2025-12-31T23:59:59", "Wednesday", False), ("2026-02-20T18:00:00", "Friday", False),
+    ("2026-02-21T00:00:00", "Saturday", True), ("2026-02-22 23:59:59.999999", "Sunday", True), ("2026-02-23T00:00:01", "Monday", False)])
+def test_date_fields(spark, ts, day, weekend):
+    r = transform_transactions(frame(spark, [row(ts)])).first()
+    assert (str(r.transaction_date), r.transaction_hour, r.day_of_week, r.is_weekend) == (ts[:10], int(ts[11:13]), day, weekend)
 
 
-def test_weekday_and_boundaries(spark):
-    ts = ["2026-03-11T09:00:00", "2026-03-13T23:59:59", "2026-03-14T00:00:00", "2026-03-15T12:00:00",
-          "2026-03-16T00:00:00"]
-    got = [r["is_weekend"] for r in transform_transactions(frame(spark, [row(ts=t) for t in ts])).collect()]
-    assert got == [False, False, True, True, False]
+def test_only_amounts_beyond_ten_thousand_are_high(spark):
+    cases = {"10000.00": False, "-10000.00": False, "10000.02": True, "-73000": True, "9999.99": False, None: False}
+    rows = transform_transactions(frame(spark, [row(amount=a) for a in cases])).collect()
+    assert [r.is_high_value for r in rows] == list(cases.values())
 
 
-def test_high_value_boundaries(spark):
-    amounts = ["15000", "500", "10000", "10000.01", "-10000.01", None]
-    got = [r["is_high_value"] for r in transform_transactions(frame(spark, [row(amount=a) for a in amounts])).collect()]
-    assert got == [True, False, False, True, True, False]
-
-
-def test_category_normalisation(spark):
-    r = transform_transactions(frame(spark, [row(channel="  online  ", status="  completed ")])).collect()[0]
-    assert r["channel"] == "ONLINE" and r["status"] == "COMPLETED"
+def test_categories_are_trimmed_and_upper_case(spark):
+    r = transform_transactions(frame(spark, [row(channel="\u00a0Pos\t", status="reversed ")])).first()
+    assert (r.channel, r.status) == ("POS", "REVERSED")
 
 
 def test_exact_rounding(spark):
@@ -72,12 +67,10 @@ def test_growth_fixture(spark):
 
 
 def test_strict_transform_raises_on_bad_text(spark):
-    import pytest
-
     with pytest.raises(Exception):
-        transform_transactions(frame(spark, [row(amount="oops")])).collect()
+        transform_transactions(frame(spark, [row(amount="12 EUR")])).collect()
     with pytest.raises(Exception):
-        transform_transactions(frame(spark, [row(ts="25/12/2025 04:40")])).collect()
+        transform_transactions(frame(spark, [row(ts="17.02.2026")])).collect()
 
 
 def test_fields_do_not_depend_on_session_zone(spark):
