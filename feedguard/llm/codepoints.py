@@ -65,7 +65,7 @@ class Remembered:
     words again and again. Each string has one or more rows of ``values``. Beyond ``most``
     strings all are forgotten and worked out anew when they come."""
 
-    def __init__(self, most: int = 1_500_000):
+    def __init__(self, most: int = 1_000_000):
         self.most = most
         self.hashes = np.empty(0, np.uint64)
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 # Text handled at once inside a task; a longer text is handled on its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
