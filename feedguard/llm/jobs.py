@@ -48,11 +48,10 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a training sequence."""
-    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text", n_bytes)
     counted = token_counts(docs, bpe.tokenizer_file(TOKENIZER), run_dir(spark, "token-counts"))
-    return counted.select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
-        (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
