@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedguard.functions.parse import amount_unparseable, amount_value, timestamp_unparseable, timestamp_value
 from feedguard.functions.text import normalize_category
 
 # Absolute amount above which a transaction is flagged high value (strictly above).
@@ -59,13 +60,17 @@ def add_derived_columns(df: DataFrame, threshold: int | float = HIGH_VALUE_THRES
 def transform_transactions(df: DataFrame, threshold: int | float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Type a text-valued transaction frame and add the reporting columns.
 
-    Strict: a timestamp or amount text that does not cast raises (ANSI casts), as the
-    transform step of the primary profile does when called without the gate. Channel
-    and status are trimmed and upper-cased; the transaction type is left alone.
+    Strict: an amount or timestamp text that is present but has no value stops the job.
+    Null and empty text become null. Channel and status are trimmed and upper-cased; the
+    transaction type is left alone.
     """
+    def strict(column: str, unparseable: Column, value: Column) -> Column:
+        return F.when(unparseable, F.raise_error(F.concat(F.lit(f"untypable {column}: "), F.col(column)))).otherwise(value)
+
     typed = df.withColumns({
-        "transaction_timestamp": F.regexp_replace("transaction_timestamp", "T", " ").cast("timestamp_ntz"),
-        "amount": F.col("amount").cast("decimal(12,2)"),
+        "transaction_timestamp": strict(
+            "transaction_timestamp", timestamp_unparseable("transaction_timestamp"), timestamp_value("transaction_timestamp")),
+        "amount": strict("amount", amount_unparseable("amount"), amount_value("amount")),
         "channel": normalize_category("channel"),
         "status": normalize_category("status"),
     })

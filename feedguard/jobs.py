@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedguard.operators import assertions, comparison, deliveries, gate, ledger, profiles, profiling, ranking, reports
-from feedguard.sources.tables import read_code_lists, read_feed, read_ledger, read_manifest
+from feedguard.sources.tables import read_code_lists, read_feed, read_ledger, read_manifest, read_rates
 
 
 # ---- the primary (quarantine) profile -------------------------------------------------
@@ -161,9 +161,14 @@ def assert_no_negative_deposits(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def assertion_suite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The nine mart assertions with their failure counts and pass flags."""
-    staging = mart_staging(spark, base_dir)
-    return assertions.assertion_suite(staging, profiles.mart_fact(staging))
+    """The nine mart assertions with their failure counts and pass flags, from a mart build:
+    it keeps the staging model while the assertions read it."""
+    from feedguard.plans.profiles import build_mart, read_assertions
+    from feedguard.session import run_dir
+
+    out = run_dir(spark, "assertion_suite")
+    build_mart(spark, read_feed(spark, base_dir), out, fail_on_assertion=False)
+    return read_assertions(spark, out)
 
 
 def assert_unique_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -425,3 +430,49 @@ def ledger_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_row_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days whose daily figures a later delivery changes, with the figures before and after it."""
     return deliveries.late_row_restatements(tagged_feed(spark, base_dir))
+
+
+# ---- corrections and further views of the feed -----------------------------------------
+
+def quarantine_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined rows recovered by repairing channel and status, or lost to a bad first copy;
+    publishes the clean table with them and the rejected table without them."""
+    import posixpath
+
+    from feedguard.plans.corrections import replay_quarantine
+    from feedguard.plans.quarantine import run_quarantine_etl
+    from feedguard.session import run_dir
+
+    work = run_dir(spark, "quarantine_replay")
+    first = posixpath.join(work, "run")
+    run_quarantine_etl(read_feed(spark, base_dir), first)
+    return replay_quarantine(spark, first, posixpath.join(work, "replayed"))
+
+
+def clean_in_eur(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean transactions in euros at the latest rate of their day, with daily and account totals."""
+    from feedguard.plans.corrections import publish_in_eur
+    from feedguard.session import run_dir
+
+    return publish_in_eur(quarantine_clean(spark, base_dir), read_rates(spark, base_dir), run_dir(spark, "clean_in_eur"))
+
+
+def strict_transform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every typable feed row, rejected ones too, with normalised text and reporting columns."""
+    from feedguard.plans.corrections import run_strict_transform
+    from feedguard.session import run_dir
+
+    return run_strict_transform(read_feed(spark, base_dir), run_dir(spark, "strict_transform"))
+
+
+def transaction_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each transaction from the ledger and the feed, with its validity period."""
+    import posixpath
+
+    from feedguard.operators.history import transaction_history as history
+    from feedguard.session import run_dir
+    from feedguard.sources import sinks
+
+    path = posixpath.join(run_dir(spark, "transaction_history"), "history")
+    sinks.write_parquet(history(read_ledger(spark, base_dir), read_feed(spark, base_dir)), path)
+    return spark.read.parquet(path)

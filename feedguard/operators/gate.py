@@ -259,6 +259,14 @@ def _duck_list(values) -> str:
     return ", ".join(f"'{v}'" for v in values)
 
 
+CLEAN_COLUMNS_SQL = """transaction_id, account_id, transaction_type, channel, amount_value AS amount, currency, status,
+    timestamp_value AS transaction_timestamp,
+    CAST(timestamp_value AS DATE) AS transaction_date,
+    CAST(hour(timestamp_value) AS INTEGER) AS transaction_hour,
+    dayname(timestamp_value) AS day_of_week,
+    isodow(timestamp_value) IN (6, 7) AS is_weekend,
+    coalesce(abs(amount_value) > 10000, false) AS is_high_value"""
+
 GATED_FEED_SQL = f"""
 WITH typed AS (
   SELECT *,
@@ -282,13 +290,7 @@ WITH typed AS (
     CAST({" + ".join(f"CAST({c.lower()} AS INTEGER)" for c in config.RULE_CODES)} AS INTEGER) AS failed_rules
   FROM flagged
 ), clean AS (
-  SELECT transaction_id, account_id, transaction_type, channel, amount_value AS amount, currency, status,
-    timestamp_value AS transaction_timestamp,
-    CAST(timestamp_value AS DATE) AS transaction_date,
-    CAST(hour(timestamp_value) AS INTEGER) AS transaction_hour,
-    dayname(timestamp_value) AS day_of_week,
-    isodow(timestamp_value) IN (6, 7) AS is_weekend,
-    coalesce(abs(amount_value) > 10000, false) AS is_high_value, feed_file, landed_at
+  SELECT {CLEAN_COLUMNS_SQL}, feed_file, landed_at
   FROM tagged WHERE reject_reason = ''
 ), rejected AS (
   SELECT ingest_seq, transaction_id, account_id, transaction_type, channel, amount_value AS amount, currency,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedguard.operators import gate
@@ -67,6 +68,9 @@ def run_incremental_merge(spark: SparkSession, feed: DataFrame, ledger_snapshot:
     """Gate the feed, keep its rejected rows, and upsert its clean rows into the ledger."""
     root = posixpath.join(work_dir, "ledger")
     initialise(spark, root, ledger_snapshot)
-    tagged = gate.tag(feed)
-    sinks.write_parquet(gate.rejected_rows(tagged), posixpath.join(work_dir, "transactions_rejected"))
-    return merge(spark, root, gate.clean_rows(tagged))
+    tagged = gate.tag(feed).select(*gate.output_columns()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_parquet(gate.rejected_rows(tagged), posixpath.join(work_dir, "transactions_rejected"))
+        return merge(spark, root, gate.clean_rows(tagged))
+    finally:
+        tagged.unpersist()

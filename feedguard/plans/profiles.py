@@ -50,16 +50,19 @@ def read_fact(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(posixpath.join(out_dir, "fct_transactions"))
 
 
+def read_assertions(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema("assertion string, failures long, passed boolean").parquet(posixpath.join(out_dir, "assertion_results"))
+
+
 @dataclass
 class LeanRun:
     out_dir: str
     funnel: dict
-    top_accounts: list
 
 
 def run_lean(spark: SparkSession, feed: DataFrame, out_dir: str) -> LeanRun:
     """Dedup, filter, count the stages, publish clean rows and the channel summary as
-    Parquet (overwriting) and rank the top accounts with ties. The clean rows are
+    Parquet (overwriting), and so the top accounts with ties. The clean rows are
     written once and every report reads the written table, not the lineage."""
     clean_path = posixpath.join(out_dir, "clean_transactions")
     # One dedup serves both the clean rows and the stage counts.
@@ -71,8 +74,8 @@ def run_lean(spark: SparkSession, feed: DataFrame, out_dir: str) -> LeanRun:
         flagged.unpersist()
     clean = spark.read.schema(TYPED_SCHEMA).parquet(clean_path)
     sinks.write_parquet(reports.channel_summary(clean), posixpath.join(out_dir, "channel_summary"))
-    top = ranking.top_accounts_with_ties(reports.account_totals(clean)).collect()
-    return LeanRun(out_dir, funnel, top)
+    sinks.write_parquet(ranking.top_accounts_with_ties(reports.account_totals(clean)), posixpath.join(out_dir, "top_accounts"))
+    return LeanRun(out_dir, funnel)
 
 
 def read_lean_clean(spark: SparkSession, out_dir: str) -> DataFrame:

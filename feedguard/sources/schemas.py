@@ -17,9 +17,6 @@ FEED_SCHEMA = T.StructType(
     + [T.StructField("memo", T.StringType(), True)]
 )
 
-# A headed CSV delivery read with every column as text.
-CSV_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in SOURCE_COLUMNS])
-
 AMOUNT = T.DecimalType(12, 2)
 
 # The clean transaction table (also the ledger).

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedguard.config import SOURCE_COLUMNS
-from feedguard.sources.schemas import CSV_TEXT_SCHEMA
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -37,43 +36,62 @@ def read_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "feed_manifest")
 
 
+def read_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "fx_rates")
+
+
 def read_code_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "code_lists")
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV deliveries with an explicit all-text schema.
+# Field texts that senders' tools write for a missing value.
+NULL_MARKERS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+    "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def read_feed_csv(spark: SparkSession, path: str, null_markers: tuple[str, ...] | None = None) -> DataFrame:
+    """Read headed CSV deliveries as a feed, every source column as text.
+
+    Columns are taken by their header names, in any order; deliveries read together must
+    have equal headers, else the read fails. A missing source column raises; ``memo`` may be
+    absent. White space, quotes and line breaks inside values are kept. An unquoted empty
+    field is null; with ``null_markers`` every empty field and every field that is exactly
+    one of them is.
 
-    The header is checked against the schema by name (``enforceSchema=False``), so a
-    file whose columns are in another order or misnamed raises instead of being read
-    by position. Doubled quotes are unescaped, white space is kept and an unquoted
-    empty field is null. Adds ``feed_file`` (the file name) and ``ingest_seq``, an
-    orderable arrival key that follows file path, then position within the file
-    (``monotonically_increasing_id`` alone does not: file splits are bin-packed by
-    size, not by name).
+    Adds ``feed_file`` (the file name), ``landed_at`` (its modification time) and
+    ``ingest_seq``, which follows the file paths and then the lines.
     """
-    df = (
-        spark.read.schema(CSV_TEXT_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    # The file path and the block start order blocks of one file; the row id orders
-    # rows within a block. Together they sort in file, then line order.
-    order_key = F.struct(
-        F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    )
-    return df.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("feed_file"),
-        order_key.alias("ingest_seq"),
-        *SOURCE_COLUMNS,
-    )
+    named = spark.read.options(
+        header=True, enforceSchema=False, escape='"', multiLine=True,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    missing = [c for c in SOURCE_COLUMNS if c not in named.columns]
+    if missing:
+        raise ValueError(f"the CSV header lacks {', '.join(missing)}")
+
+    def value(name: str) -> Column:
+        if name not in named.columns:
+            return F.lit(None).cast("string").alias(name)
+        if null_markers is None:
+            return F.col(name)
+        return F.when(~F.col(name).isin("", *null_markers), F.col(name)).alias(name)
+
+    # A file with line breaks inside values is read by one task, so the row's number in the
+    # task (the lower 33 bits of its id) follows the lines. Files are numbered by path: the
+    # list of files is short, and their content isn't read for it.
+    lines = named.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_line"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        *[value(c) for c in (*SOURCE_COLUMNS, "memo")])
+    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("_path"))
+    numbered = files.withColumn("_file", F.row_number().over(Window.orderBy("_path")).cast("long"))
+    return lines.join(numbered, "_path").select(
+        (F.shiftleft("_file", 33) + F.col("_line")).alias("ingest_seq"),
+        F.element_at(F.split("_path", "/"), -1).alias("feed_file"), "landed_at", *SOURCE_COLUMNS, "memo")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV letting the reader infer each column's type (one extra pass)."""
-    return spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
+    return spark.read.option("header", True).option("inferSchema", True).option("escape", '"').option("multiLine", True).csv(path)

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("txn_feed", "txn_ledger", "feed_manifest", "code_lists")
+TABLES = ("txn_feed", "txn_ledger", "feed_manifest", "code_lists", "fx_rates")
 
 
 def duckdb_rows(base_dir: str, sql: str):

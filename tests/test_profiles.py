@@ -106,7 +106,7 @@ def test_lean_run_publishes(spark, scratch):
     assert run.funnel["duplicates_removed"] == 1 and run.funnel["pass_rate_pct"] == 66.67
     summary = spark.read.parquet(scratch + "/channel_summary").first()
     assert summary["transaction_count"] == 2 and str(summary["total_amount"]) == "-68.15"
-    assert [r["rank"] for r in run.top_accounts] == [1, 2]
+    assert [r["rank"] for r in spark.read.parquet(f"{run.out_dir}/top_accounts").orderBy("rank").collect()] == [1, 2]
 
 
 def test_top_k_ties(spark):
