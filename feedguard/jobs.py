@@ -476,3 +476,17 @@ def transaction_history(spark: SparkSession, base_dir: str) -> DataFrame:
     path = posixpath.join(run_dir(spark, "transaction_history"), "history")
     sinks.write_parquet(history(read_ledger(spark, base_dir), read_feed(spark, base_dir)), path)
     return spark.read.parquet(path)
+
+
+def assertion_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mart's assertion results after each landed delivery, published as one table that a
+    repeated run replaces."""
+    import posixpath
+
+    from feedguard.operators.assertion_history import assertion_history as history
+    from feedguard.session import run_dir
+    from feedguard.sources import sinks
+
+    path = posixpath.join(run_dir(spark, "assertion_history"), "assertion_history")
+    sinks.write_parquet(history(read_feed(spark, base_dir)), path)
+    return spark.read.parquet(path)

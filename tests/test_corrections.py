@@ -5,6 +5,7 @@ import os
 from decimal import Decimal as D
 
 from feedguard.operators import gate
+from feedguard.operators.assertion_history import assertion_history
 from feedguard.operators.currency import in_eur
 from feedguard.operators.history import transaction_history
 from feedguard.plans.corrections import replay_quarantine, run_strict_transform
@@ -88,3 +89,20 @@ def test_csv_deliveries_through_the_full_run(spark, scratch):
     reasons = ["INVALID_CHANNEL;", "DUPLICATE_TRANSACTION_ID;", "MISSING_TIMESTAMP;DUPLICATE_TRANSACTION_ID;"]
     assert [r.reject_reason for r in read_rejected(spark, out).orderBy("ingest_seq").collect()] == reasons
     assert read_quarantine_csv(spark, out).count() == 3
+
+
+def test_assertion_history_follows_the_staged_copy(spark):
+    monday, tuesday, wednesday = (dt.datetime(2026, 3, d) for d in (2, 3, 4))
+    rows = feed(
+        spark,
+        {"transaction_id": "t", "landed_at": monday, "channel": "FAX"}, {"transaction_id": "u", "landed_at": monday, "channel": "FAX"},
+        {"transaction_id": "t", "landed_at": tuesday, "transaction_timestamp": "2026-01-01T00:00:00"}, {"transaction_id": None, "landed_at": tuesday, "amount": "?"},
+        {"transaction_id": "u", "landed_at": wednesday, "transaction_timestamp": "2026-01-01T00:00:00"})
+    found = {}
+    for r in assertion_history(rows).collect():
+        found.setdefault(r.assertion, {})[r.landed_at.day] = (r.failures, r.passed, r.failures_change)
+    assert len(found) == 9
+    assert found.pop("accepted_values_stg_transactions_channel") == {2: (1, False, 1), 3: (1, False, 0), 4: (0, True, -1)}
+    for name in ("not_null_stg_transactions_transaction_id", "not_null_fct_transactions_transaction_id", "not_null_fct_transactions_amount"):
+        assert found.pop(name) == {2: (0, True, 0), 3: (1, False, 1), 4: (1, False, 0)}
+    assert all(v == {d: (0, True, 0) for d in (2, 3, 4)} for v in found.values())
