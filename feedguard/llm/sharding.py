@@ -3,7 +3,8 @@
 Rows with the same text are linked. Shard labels spread among linked rows: in every round
 each group of copies looks at the shards its members lie in, and moves to the one that holds
 most of them and has room. Rooms are bounded by the number of rows per shard, so sizes stay
-even. Rows without a copy then fill each shard to the same count.
+even. Rounds end when one moves no rows: each move makes a divided group whole. Rows without
+a copy then fill each shard to the same count.
 
 Copies that start in one shard move as a unit. A group too large for a shard is dealt with
 in parts of at most half a shard. No step gathers a group or a shard in one task: places in
@@ -49,10 +50,11 @@ def _spread(units: DataFrame, shards: DataFrame, quota: int) -> DataFrame:
     running = F.sum("more").over(Window.partitionBy("goal").orderBy("more", "lot"))
     accepted = lots.withColumn("taken", running).join(F.broadcast(rooms.withColumnRenamed("shard", "goal")), "goal").where("taken <= room").select("goal", "lot")
     moves = best.join(F.broadcast(accepted), ["goal", "lot"]).select("content", "part", "goal")
-    return units.join(moves, ["content", "part"], "left").withColumn("shard", F.coalesce("goal", "shard")).drop("goal")
+    return units.join(moves, ["content", "part"], "left").withColumn(
+        "moved", F.coalesce(F.col("goal") != F.col("shard"), F.lit(False))).withColumn("shard", F.coalesce("goal", "shard")).drop("goal")
 
 
-def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 3, text: str = "text") -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 24, text: str = "text") -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard) to all rows.
 
     The shards' row counts differ by one at most. Equal texts are linked; null texts are
@@ -71,8 +73,11 @@ def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 3, text: st
     linked = rows.join(copies, "content").select(*rows.columns, first.alias("first"), F.pmod(first, parts).alias("part"))
     units = stored(linked.groupBy("content", "part", "first").agg(F.count("*").alias("size")).withColumn("shard", F.col("first")), folder, "units-0")
     numbers = spark.range(shards).select(F.col("id").cast("int").alias("shard"))
-    for turn in range(1, rounds + 1):
+    turn, moved = 0, True
+    while moved:
+        turn += 1
         units = stored(_spread(units, numbers, least), folder, f"units-{turn}")
+        moved = not units.where("moved").isEmpty()
 
     # Linked rows keep their place while it lies below the shard's size.
     placed = numbered(rows.withColumn("first", first).join(units.select("content", "first", "shard"), ["content", "first"]).drop("first"), ["shard"], total)

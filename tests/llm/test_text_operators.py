@@ -177,6 +177,19 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(n == 1 for n in spread.values()) >= 20
 
 
+def shards_of_texts(spark, texts, shards):
+    docs = spark.createDataFrame(list(enumerate(texts)), EMPTY)
+    found = {}
+    for r in sharding.balanced_shards(docs, shards).collect():
+        found.setdefault(texts[r.doc_id], Counter())[r.shard] += 1
+    return found
+
+
+def test_shards_hold_whole_groups_where_most_rows_have_copies(spark):
+    texts = [f"copy{i % 864}" for i in range(4320)] + [f"t{i}" for i in range(480)]
+    assert all(len(s) == 1 for s in shards_of_texts(spark, texts, 24).values())
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = random.Random(8)
     rows = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(300)] + [(300 + i, [0.5] * 6) for i in range(60)]
