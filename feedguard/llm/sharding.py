@@ -1,65 +1,89 @@
 """Shards with equal row counts that keep equal texts together.
 
-Rows with the same text are linked. Shard labels spread among linked rows: in every round
-each group of copies looks at the shards its members lie in, and moves to the one that holds
-most of them and has room. Rooms are bounded by the number of rows per shard, so sizes stay
-even. Rounds end when one moves no rows: each move makes a divided group whole. Rows without
-a copy then fill each shard to the same count.
-
-Copies that start in one shard move as a unit. A group too large for a shard is dealt with
-in parts of at most half a shard. No step gathers a group or a shard in one task: places in
-a shard are counted per bucket of rows and added up.
+Rows with the same text form a group, and a group belongs into one shard. Large groups are
+few: they are placed first, the largest before the others, each where it leaves the least
+room. Only a group that no shard has room for is divided, over as few shards as possible.
+All other groups are placed in rounds: each group picks one of the shards with room for it,
+and shards accept groups while they fit. Rounds end when no shard has room for a group that
+is left. Rows without a copy then fill each shard to the same count.
+
+No step gathers a group or a shard in one task: places in a shard are counted per bucket of
+rows and added up.
 """
 
 from __future__ import annotations
 
+import heapq
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedguard.llm.common import stored
 from feedguard.session import run_dir
 
-# Rows numbered in one task, and the parts in which moves to a shard are accepted.
-BUCKET_ROWS, MOVE_PARTS = 100_000, 256
+# Rows numbered in one task, and the parts in which groups are offered to a shard.
+BUCKET_ROWS, OFFER_PARTS = 10_000, 256
+# A group is large from this part of a shard on.
+LARGE_PART = 16
 
 
-def numbered(rows: DataFrame, by: list[str], total: int) -> DataFrame:
-    """Add ``number``, counting from 0 without gaps within each value of ``by``. ``row`` must
-    be unique. Buckets are numbered on their own and shifted by the sizes of those before."""
-    buckets = rows.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(total // BUCKET_ROWS + 1)))
+def numbered(rows: DataFrame, by: list[str], total: int, key: str = "row") -> DataFrame:
+    """Add ``number``, counting from 0 without gaps within each value of ``by``, with equal
+    ``key`` in sequence. ``row`` must be unique. Buckets are numbered on their own and shifted
+    by the sizes of those before."""
+    buckets = rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(total // BUCKET_ROWS + 1)))
     sizes = buckets.groupBy(*by, "bucket").agg(F.count("*").alias("size"))
     before = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sizes.select(*by, "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shift"))
-    own = F.row_number().over(Window.partitionBy(*by, "bucket").orderBy("row")) - 1
+    own = F.row_number().over(Window.partitionBy(*by, "bucket").orderBy(*dict.fromkeys([key, "row"]))) - 1
     return buckets.withColumn("own", own).join(shifts, [*by, "bucket"]).withColumn(
         "number", F.col("own") + F.col("shift")).drop("bucket", "own", "shift")
 
 
-def _spread(units: DataFrame, shards: DataFrame, quota: int) -> DataFrame:
-    """One round: groups of units move to the shard that holds most of them, if it has room."""
-    loads = units.groupBy("shard").agg(F.sum("size").alias("load"))
-    rooms = shards.join(loads, "shard", "left").select("shard", (F.lit(quota) - F.coalesce("load", F.lit(0))).alias("room"))
-    votes = units.groupBy("content", "part", "shard").agg(F.sum("size").alias("votes"))
-    groups = votes.groupBy("content", "part").agg(F.sum("votes").alias("all"))
-    open_ = votes.join(groups, ["content", "part"]).join(F.broadcast(rooms), "shard").where("all - votes <= room")
-    best = open_.groupBy("content", "part").agg(
-        F.max_by(F.struct("shard", (F.col("all") - F.col("votes")).alias("more")), F.struct("votes", F.xxhash64("content", "shard"))).alias("x")
-    ).select("content", "part", F.col("x.shard").alias("goal"), F.col("x.more").alias("more"), F.pmod(F.xxhash64("content", "part"), F.lit(MOVE_PARTS)).alias("lot"))
-    # A shard accepts whole lots of moves while they fit.
-    lots = best.groupBy("goal", "lot").agg(F.sum("more").alias("more"))
-    running = F.sum("more").over(Window.partitionBy("goal").orderBy("more", "lot"))
-    accepted = lots.withColumn("taken", running).join(F.broadcast(rooms.withColumnRenamed("shard", "goal")), "goal").where("taken <= room").select("goal", "lot")
-    moves = best.join(F.broadcast(accepted), ["goal", "lot"]).select("content", "part", "goal")
-    return units.join(moves, ["content", "part"], "left").withColumn(
-        "moved", F.coalesce(F.col("goal") != F.col("shard"), F.lit(False))).withColumn("shard", F.coalesce("goal", "shard")).drop("goal")
+def place_large(groups: list[tuple[str, int]], rooms: list[int]) -> dict[str, list[dict]]:
+    """For each group the shards that take its rows, and the number of the first row that
+    each takes. ``rooms`` is reduced by what was placed."""
+    left = [(-size, content, 0) for content, size in groups]
+    heapq.heapify(left)
+    places = {}
+    while left:
+        size, content, start = heapq.heappop(left)
+        fitting = [s for s, room in enumerate(rooms) if room >= -size]
+        shard = min(fitting, key=rooms.__getitem__) if fitting else max(range(len(rooms)), key=rooms.__getitem__)
+        taken = min(-size, rooms[shard])
+        rooms[shard] -= taken
+        places.setdefault(content, []).append({"start": start, "shard": shard})
+        if taken < -size:
+            heapq.heappush(left, (size + taken, content, start + taken))
+    return places
+
+
+def _offered(groups: DataFrame, rooms: list[int], turn: int) -> DataFrame:
+    """One round: the ``shard`` that each group picks, and whether it ``fits`` there together
+    with those accepted before it. Groups that no shard has room for are left out."""
+    room = F.lit(rooms)
+    having = F.filter(F.sequence(F.lit(0), F.lit(len(rooms) - 1)), lambda s: F.get(room, s) >= F.col("size"))
+    pick = F.get("having", F.pmod(F.xxhash64("content", F.lit(turn)), F.size("having")).cast("int"))
+    # Larger groups come first; the first of a shard always fits.
+    lot = F.pmod(F.xxhash64("content"), F.lit(OFFER_PARTS)) - OFFER_PARTS * F.floor(F.log2("size"))
+    picked = groups.select("content", "size", having.alias("having")).where(F.size("having") > 0).select(
+        "content", "size", pick.alias("shard"), lot.alias("lot"))
+    before = Window.partitionBy("shard").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
+    lots = picked.groupBy("shard", "lot").agg(F.sum("size").alias("all")).select(
+        "shard", "lot", F.coalesce(F.sum("all").over(before), F.lit(0)).alias("before"))
+    own = F.sum("size").over(Window.partitionBy("shard", "lot").orderBy(F.desc("size"), "content"))
+    return picked.withColumn("own", own).join(F.broadcast(lots), ["shard", "lot"]).select(
+        "content", "size", "shard", (F.col("before") + F.col("own") <= F.get(room, F.col("shard"))).alias("fits"))
 
 
 def balanced_shards(docs: DataFrame, shards: int = 24, text: str = "text") -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard) to all rows.
 
-    The shards' row counts differ by one at most. Equal texts are linked; null texts are
-    not. The input's text is read but not returned. Any rows may repeat. Input columns named
-    like the added ones are replaced; ``row`` and ``content`` are dropped.
+    The shards' row counts differ by one at most. Equal texts share a shard unless none has
+    room for them all; null texts are not grouped. The input's text is read but not returned.
+    Any rows may repeat. Input columns named like the added ones are replaced; ``row`` and
+    ``content`` are dropped.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "shards")
@@ -67,28 +91,43 @@ def balanced_shards(docs: DataFrame, shards: int = 24, text: str = "text") -> Da
     rows = stored(docs.select(*kept, F.sha2(text, 256).alias("content"), F.monotonically_increasing_id().alias("row")), folder, "rows")
     total = rows.count()
     least = total // shards
-    first = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
-    copies = rows.where("content is not null").groupBy("content").agg(F.count("*").alias("copies")).where("copies > 1")
-    parts = F.greatest(F.lit(1), F.ceil(2 * F.col("copies") / F.lit(max(least, 1)))).cast("int")
-    linked = rows.join(copies, "content").select(*rows.columns, first.alias("first"), F.pmod(first, parts).alias("part"))
-    units = stored(linked.groupBy("content", "part", "first").agg(F.count("*").alias("size")).withColumn("shard", F.col("first")), folder, "units-0")
-    numbers = spark.range(shards).select(F.col("id").cast("int").alias("shard"))
-    turn, moved = 0, True
-    while moved:
+    groups = stored(rows.where("content is not null").groupBy("content").agg(F.count("*").alias("size")).where("size > 1"), folder, "groups")
+    large = F.col("size") * LARGE_PART >= least
+    rooms = [least + (s < total % shards) for s in range(shards)]
+    places = place_large([tuple(r) for r in groups.where(large).select("content", "size").collect()], rooms)
+
+    waiting, found, turn = groups.where(~large), [], 0
+    while True:
         turn += 1
-        units = stored(_spread(units, numbers, least), folder, f"units-{turn}")
-        moved = not units.where("moved").isEmpty()
+        offered = stored(_offered(waiting, rooms, turn), folder, f"round-{turn}")
+        found.append(offered.where("fits").select("content", "shard"))
+        waiting = offered.where("not fits")
+        sums = offered.groupBy("fits", "shard").agg(F.sum("size").alias("size")).collect()
+        for r in sums:
+            rooms[r["shard"]] -= r["size"] if r["fits"] else 0
+        if all(r["fits"] for r in sums):
+            break
+
+    small = found[0]
+    for more in found[1:]:
+        small = small.union(more)
+    table = pa.table({"content": pa.array(places, pa.string()), "places": pa.array(places.values(), pa.list_(pa.struct([("start", pa.int64()), ("shard", pa.int32())])))})
+    of_large = rows.join(F.broadcast(spark.createDataFrame(table)), "content")
+    whole = of_large.where(F.size("places") == 1).select(*rows.columns, F.col("places")[0]["shard"].alias("shard"))
+    divided = numbered(of_large.where(F.size("places") > 1), ["content"], total).select(
+        *rows.columns, F.element_at(F.filter("places", lambda p: p["start"] <= F.col("number")), -1)["shard"].alias("shard"))
+    placed = rows.join(small, "content").select(*rows.columns, "shard").union(whole).union(divided)
+    settled = stored(numbered(placed, ["shard"], total), folder, "settled")
 
-    # Linked rows keep their place while it lies below the shard's size.
-    placed = numbered(rows.withColumn("first", first).join(units.select("content", "first", "shard"), ["content", "first"]).drop("first"), ["shard"], total)
+    numbers = spark.range(shards).select(F.col("id").cast("int").alias("shard"))
     size_of = F.lit(least) + (F.col("shard") < total % shards).cast("int")
-    settled = stored(placed.where(F.col("number") < size_of), folder, "settled")
     used = settled.groupBy("shard").agg(F.count("*").alias("used"))
     order = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     rooms = numbers.join(used, "shard", "left").select("shard", F.coalesce("used", F.lit(0)).alias("used")).withColumn(
         "room", size_of - F.col("used")).withColumn("start", F.coalesce(F.sum("room").over(order), F.lit(0))).where("room > 0")
     table = F.array_sort(F.collect_list(F.struct("start", "shard", "used")))
-    free = numbered(rows.join(settled.select("row"), "row", "left_anti").withColumn("one", F.lit(0)), ["one"], total).drop("one")
+    free = numbered(rows.join(settled.select("row"), "row", "left_anti").withColumn("one", F.lit(0)).withColumn(
+        "key", F.when(F.col("content").isNotNull(), F.xxhash64("content")).otherwise(F.col("row"))), ["one"], total, "key").drop("one", "key")
     dealt = free.join(F.broadcast(rooms.agg(table.alias("rooms")))).withColumn(
         "at", F.element_at(F.filter("rooms", lambda r: r["start"] <= F.col("number")), -1))
     filled = dealt.select(*kept, F.col("at.shard").alias("shard"), (F.col("at.used") + F.col("number") - F.col("at.start")).alias("slot"))

@@ -190,6 +190,12 @@ def test_shards_hold_whole_groups_where_most_rows_have_copies(spark):
     assert all(len(s) == 1 for s in shards_of_texts(spark, texts, 24).values())
 
 
+def test_shards_divide_only_groups_larger_than_a_shard(spark):
+    texts = ["third"] * 800 + ["most"] * 90 + ["whole"] * 100 + ["half"] * 55 + [f"t{i}" for i in range(1355)]
+    found = shards_of_texts(spark, texts, 24)
+    assert [len(found[t]) for t in ("third", "most", "whole", "half")] == [8, 1, 1, 1]
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = random.Random(8)
     rows = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(300)] + [(300 + i, [0.5] * 6) for i in range(60)]
