@@ -20,8 +20,12 @@ from feedguard.session import run_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, as they have no letters, and fill in the
-    language where none was given. The model is fitted on a sample of labelled documents."""
-    judged = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
+    language where none was given. The model is fitted on a sample of labelled documents;
+    if there are none, languages stay as they are."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -84,17 +84,40 @@ class LanguageModel:
         return names, np.where(letters > 0, share, 0.0)
 
 
+def text_shares(sizes: dict[str, int], documents: int) -> dict[str, int]:
+    """How many texts each language gives to a sample of ``documents``: equal shares, at least
+    one. What a language with few texts leaves goes to the others."""
+    shares = {}
+    for done, lang in enumerate(sorted(sizes, key=sizes.get)):
+        shares[lang] = min(sizes[lang], max(documents // (len(sizes) - done), 1))
+        documents -= shares[lang]
+    return shares
+
+
+def sampled(known: DataFrame, documents: int) -> DataFrame:
+    """About ``documents`` distinct texts of ``known`` (``text``, ``lang``), some of each language."""
+    keyed = known.withColumn("key", F.xxhash64("text"))
+    sizes = {r["lang"]: r["n"] for r in keyed.select("lang", "key").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    shares = text_shares(sizes, documents)
+    # Somewhat more texts than needed are drawn by their hash, so that none is lacking.
+    drawn = [min(1.0, (n + 6 * n ** 0.5 + 20) / sizes[lang]) for lang, n in shares.items()]
+    table = pa.table({"lang": pa.array(shares, pa.string()), "share": pa.array(shares.values(), pa.int64()), "drawn": pa.array(drawn, pa.float64())})
+    some = keyed.join(F.broadcast(known.sparkSession.createDataFrame(table)), "lang").where(
+        F.pmod("key", F.lit(1 << 40)) < F.col("drawn") * (1 << 40))
+    texts = some.groupBy("lang", "key", "share").agg(F.any_value("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("key", F.lit(1 << 40)), "key"))
+    return texts.withColumn("place", place).where("place <= share").select("text", "lang")
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", documents: int = 5000, units: int = 20_000) -> LanguageModel:
     """Fit a model on a bounded sample of labelled rows.
 
-    About ``documents`` rows are taken, chosen by a hash of their text, and all of their
-    text is read. Of each language's words and n-grams of each length, the ``units`` most
-    frequent are kept, which bounds the model that tasks receive.
+    About ``documents`` distinct texts are taken, a share of each language, and read
+    whole. Of each language's words and n-grams of each length, the ``units`` most frequent
+    are kept, which bounds the model that tasks receive.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    share = min(1.0, documents / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + (share == 1.0))
-    words = sample.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}]+', 0)")).alias("unit")).groupBy("lang", "unit").agg(F.count("*").alias("n"))
+    words = sampled(known, documents).select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}]+', 0)")).alias("unit")).groupBy("lang", "unit").agg(F.count("*").alias("n"))
     padded = F.concat(F.lit(" "), "unit", F.lit(" "))
 
     def grams(n: int) -> Column:

@@ -14,3 +14,8 @@ def test_each_stage_takes_effect(spark, scratch):
     found = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
     assert set(found) == {1, 5, None} and all(r.restored and r.n_tokens == len(r.token_ids) for r in found.values())
     assert found[5].lang == "en"
+
+
+def test_documents_stay_where_no_language_is_given(spark, scratch):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()] == [(1, "some words", None)]

@@ -102,6 +102,14 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language.identify(odd, language.train(odd.select("text", F.lit(None).cast("string").alias("lang")))).collect()} == {"und"}
 
 
+def test_language_model_knows_all_languages_of_a_table_of_copies(spark):
+    rows = [(f"{word} {i}", lang) for word, lang in (("house", "en"), ("haus", "de"), ("maison", "fr")) for i in range(4)]
+    copies = spark.createDataFrame(rows, "text string, lang string").crossJoin(spark.range(2000)).drop("id")
+    rare = spark.createDataFrame([("casa", "es")], "text string, lang string")
+    assert language.train(copies.union(rare), documents=8).languages == ["de", "en", "es", "fr"]
+    assert language.text_shares({"a": 1, "b": 100, "c": 50}, 21) == {"a": 1, "c": 10, "b": 10}
+
+
 def odd_texts():
     rng = random.Random(7)
     parts = list("'' \n\tstrevlmd19.,é中́½") + ["😀", "<|endoftext|>", "<|endof", "    ", "the", "ing", " ing", "----", "aaaa", "'ll"]
