@@ -114,7 +114,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", documents
 
     About ``documents`` distinct texts are taken, a share of each language, and read
     whole. Of each language's words and n-grams of each length, the ``units`` most frequent
-    are kept, which bounds the model that tasks receive.
+    are kept, which bounds the model that tasks receive. A unit that one language
+    keeps is kept with its counts in all languages.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     words = sampled(known, documents).select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}]+', 0)")).alias("unit")).groupBy("lang", "unit").agg(F.count("*").alias("n"))
@@ -128,7 +129,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", documents
     counts = pieces.groupBy("lang", "unit").agg(F.sum("n").alias("n")).withColumn("size", F.substring("unit", 1, 1))
     totals = counts.groupBy("lang", "size").agg(F.sum("n").alias("total"))
     order = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "unit")
-    top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= units).join(F.broadcast(totals), ["lang", "size"])
+    best = F.min("place").over(Window.partitionBy("unit"))
+    top = counts.withColumn("place", F.row_number().over(order)).withColumn("best", best).where(F.col("best") <= units).join(F.broadcast(totals), ["lang", "size"])
     rows = top.select("lang", "unit", "size", "n", "total").toPandas()
     languages = sorted(rows["lang"].unique())
     names = rows["unit"].drop_duplicates().tolist()

@@ -3,6 +3,7 @@ tables with nulls, empty and long texts, repeated rows and clashing column names
 keys and passwords are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -110,6 +111,12 @@ def test_language_model_knows_all_languages_of_a_table_of_copies(spark):
     assert language.text_shares({"a": 1, "b": 100, "c": 50}, 21) == {"a": 1, "c": 10, "b": 10}
 
 
+def test_language_model_keeps_a_units_counts_in_all_languages(spark):
+    rows = [("one one two", "a"), ("two two one", "b")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), units=1)
+    assert model.scores[model.places["0two"]].tolist() == pytest.approx([math.log(1 / 3), math.log(2 / 3)])
+
+
 def odd_texts():
     rng = random.Random(7)
     parts = list("'' \n\tstrevlmd19.,é中́½") + ["😀", "<|endoftext|>", "<|endof", "    ", "the", "ing", " ing", "----", "aaaa", "'ll"]
