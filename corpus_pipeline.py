@@ -2,8 +2,8 @@
 
 ``run`` applies the stages in order. Each takes what its predecessor kept, and its result is
 written as Parquet and read again, so a stage that fails can be repeated on its own and
-nothing before it is computed twice. Documents without an id can't be compared with others
-by id; the stages that do so keep them.
+nothing before it is computed twice. Every row is judged by its own text, also where ids are
+missing or repeat.
 """
 
 from __future__ import annotations
@@ -29,17 +29,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``row``, unique to each row. The table is stored, so that keys never change."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), run_dir(spark, "keyed"), "rows")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest id."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicate documents keep the one with the smallest id; missing ids come last."""
+    keyed = with_row_keys(spark, docs)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    groups = near_duplicate_groups(keyed, "row").join(keyed.select("row", "doc_id"), "row").groupBy("component_id")
+    first = groups.agg(F.min(order).alias("first")).select("first.row")
+    return keyed.join(first, "row", "left_semi").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark items in a twentieth of their words or more."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hit = contamination.contaminated_words(docs, benchmark).where(contamination.is_contaminated()).select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(spark, docs)
+    hit = contamination.contaminated_words(keyed, benchmark, "row").where(contamination.is_contaminated()).select("row")
+    return keyed.join(hit, "row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
