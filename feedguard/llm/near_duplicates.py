@@ -7,12 +7,13 @@ registers that keep the leading-zero count and ten further bits of a minimum has
 2. Bands of registers put similar sets into common buckets. Buckets join sets into
    clusters, which hold every pair that may be similar.
 3. A cluster's sets are compared in blocks of bounded size: the sketches estimate each
-   pair's similarity, corrected for registers that agree by chance, and pairs near or
-   above the threshold are confirmed on their full shingle sets.
+   pair's similarity, corrected for registers that agree by chance, and all sets that have
+   an estimate near or above the threshold are compared on their full shingles.
 4. Confirmed links make the components.
 
 A pair of exactly the threshold's similarity shares no bucket with a probability of
-about 2e-5 (40 bands of 5 registers); more similar pairs are missed far more rarely.
+about 2e-5 (40 bands of 5 registers); its estimate is too low with one of about 1e-8. More
+similar pairs are missed far more rarely.
 """
 
 from __future__ import annotations
@@ -35,8 +36,9 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 # Sets and shingles that a block holds at most; a larger set is a block of its own.
 BLOCK_SETS, BLOCK_SHINGLES = 256, 400_000
-# Estimates this far below the threshold are not confirmed: four standard deviations.
-MARGIN = 4 * (0.75 * 0.25 / REGISTERS) ** 0.5
+# Sets with no estimate above this far below the threshold are not compared: six standard
+# deviations.
+MARGIN = 6 * (0.75 * 0.25 / REGISTERS) ** 0.5
 
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64))
 
@@ -132,7 +134,7 @@ def similar_links(ids: list, sets: list[np.ndarray], registers: np.ndarray, perc
         return []
     shared = shared_counts([sets[i] for i in some])
     n = sizes[some]
-    near = (100 * shared >= percent * (n[:, None] + n[None, :] - shared)) & may[np.ix_(some, some)]
+    near = 100 * shared >= percent * (n[:, None] + n[None, :] - shared)
     links, reached = [], np.zeros(len(some), bool)
     for root in range(len(some)):
         edge = [] if reached[root] else [root]

@@ -9,9 +9,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from feedguard.llm import bpe, contamination, language, secrets, sharding, url_filter, warc
-from feedguard.llm.near_duplicates import near_duplicate_groups
+from feedguard.llm.near_duplicates import REGISTERS, near_duplicate_groups, similar_links
 from feedguard.llm.token_counts import token_counts
 from feedguard.llm.top_matches import quantised, top_matches, usable
 from pyspark.sql import functions as F
@@ -63,6 +64,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == brute_groups(rows)
 
 
+def test_similar_sets_are_linked_whatever_their_sketches_estimate():
+    sets = [np.arange(100, dtype=np.uint64) + np.uint64(k) for k in (0, 0, 5, 5)]
+    registers = np.repeat(np.arange(2 * REGISTERS).reshape(2, REGISTERS), 2, axis=0)
+    assert len(similar_links([1, 2, 3, 4], sets, registers, 75)) == 3
+
+
 def test_contaminated_words_equal_brute_force(spark):
     rng = random.Random(6)
     items = [("a", sentence(rng, 40)), ("b", sentence(rng, 13)), ("c", "Rare short item"), ("d", None), ("e", "!?"), ("f", "x " * 20)]
