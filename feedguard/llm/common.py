@@ -111,3 +111,13 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         total += words[k:k + len(total)] * powers(n + 1)[k + 1]
     return mix(total + np.uint64(n))
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row (null as empty), and where each text starts, with the end."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    if not len(texts):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]], ends - ends[0]

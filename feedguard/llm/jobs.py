@@ -1,17 +1,20 @@
 """Named jobs of the text operators: each takes a SparkSession and the folder holding the
-input tables (``documents``, ``benchmark``, ``pages``, ``embeddings``) and returns a DataFrame."""
+input tables (``documents``, ``benchmark``, ``labels``, ``pages``, ``embeddings``) and returns a DataFrame."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedguard.llm import bpe, contamination, language, secrets, sharding, url_filter, warc
+from feedguard.llm import bpe, contamination, fill_in_middle, language, quality, secrets, sharding, url_filter, warc
 from feedguard.llm.near_duplicates import near_duplicate_groups
+from feedguard.llm.search import ranked_documents
 from feedguard.llm.token_counts import token_counts
 from feedguard.llm.top_matches import quantised, top_matches, usable
 from feedguard.session import run_dir
 
+# Quality from which a document is predicted to be good.
+GOOD_FROM = 0.3
 TOKENIZER = "byte_bpe_50k.json"
 # Tokens that a training sequence holds.
 SEQUENCE_TOKENS = 1024
@@ -102,3 +105,26 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     return read.select(
         "page_id", F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
         F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document and whether it is predicted to be good. A fifth of the documents,
+    chosen by their id, is held out of training, so accuracy can be measured on it."""
+    docs = _table(spark, base_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    model = quality.train(docs.where("not held_out"), _table(spark, base_dir, "labels"))
+    scored = docs.select("doc_id", "held_out", quality.quality_score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def document_middles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document in fill-in-the-middle form and restored again: lengths and digests of both."""
+    moved = fill_in_middle.rearrange(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return fill_in_middle.restore(moved).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def benchmark_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    found = ranked_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("document").alias("doc_id"), "score")
