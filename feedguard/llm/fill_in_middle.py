@@ -125,16 +125,18 @@ def rearrange(docs: DataFrame, key: str = "doc_id", text: str = "text", seed: in
     fixed = reduce(or_, [F.contains(whole, F.lit(m)) for m in MARKERS], whole == "") | (third % 100 >= moved)
     form = F.when(fixed, PLAIN).when(fourth % 100 < suffix_first, SUFFIX_FIRST).otherwise(PREFIX_FIRST)
     added = ("n", "form", "prefix_chars", "middle_chars", "output")
-    others = [c for c in docs.columns if c not in (*added, text)]
-    ready = docs.select(*others, whole.alias("_text"), form.alias("form"), first.alias("_first"), second.alias("_second"))
+    own = {"_text": whole, "_form": form, "_first": first, "_second": second}
+    ready = docs.withColumns(own).drop(text, *added)
+    kept = [f for f in ready.schema.fields if f.name not in own]
 
     def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "_text"):
-            forms = part.column("form").to_numpy(zero_copy_only=False)
+            forms = part.column("_form").to_numpy(zero_copy_only=False)
             n, prefix, middle, output = rearranged(part.column("_text"), forms, part.column("_first").to_numpy(), part.column("_second").to_numpy())
-            yield pa.RecordBatch.from_arrays([*[part.column(c) for c in others], n, part.column("form"), prefix, middle, output], [*others, *added])
+            yield pa.RecordBatch.from_arrays(
+                [*[part.column(f.name) for f in kept], n, part.column("_form"), prefix, middle, output], [*[f.name for f in kept], *added])
 
-    schema = StructType([*ready.select(*others).schema.fields]).add("n", LongType()).add("form", StringType()).add(
+    schema = StructType([*kept]).add("n", LongType()).add("form", StringType()).add(
         "prefix_chars", LongType()).add("middle_chars", LongType()).add("output", StringType())
     return ready.mapInArrow(batch, schema)
 

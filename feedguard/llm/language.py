@@ -153,12 +153,18 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
-    docs = docs.drop("lang_pred", "score")
-
-    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text):
-            names, scores = shared.value.predict(part.column(text).to_pylist())
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             [*part.schema.names, "lang_pred", "score"])
-
-    return docs.mapInArrow(predicted, StructType([*docs.schema.fields]).add("lang_pred", StringType()).add("score", DoubleType()))
+    judged = StructType().add("lang_pred", StringType()).add("score", DoubleType())
+
+    # Only the texts go to Python; all other columns stay where they are.
+    @F.arrow_udf(judged)
+    def predicted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            names, scores = [], [np.empty(0)]
+            for part in text_slices([pa.RecordBatch.from_arrays([batch], ["text"])], "text"):
+                some, sure = shared.value.predict(part.column("text").to_pylist())
+                names += some
+                scores.append(sure)
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
+
+    added = docs.drop("lang_pred", "score").withColumn("_judged", predicted(F.col(text)))
+    return added.select("*", "_judged.lang_pred", "_judged.score").drop("_judged")

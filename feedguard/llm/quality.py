@@ -146,8 +146,9 @@ class QualityModel:
 
 def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 100, rate: float = 0.1, decay: float = 1e-4) -> QualityModel:
     """Maximise the likelihood of the labels by gradient steps of adapted size (Adam)."""
-    lines, ends = split_lines(texts)
-    measured = traits(lines, ends)
+    parts = [split_lines(p.column("text")) for p in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text")]
+    measured = np.concatenate([traits(*part) for part in parts])
+    ends = np.cumsum(np.concatenate([[0], *[np.diff(ends) for _, ends in parts]]))
     # Quantiles of distinct values, so that rare ones have bins too.
     edges = np.stack([np.quantile(np.unique(x.round(2)), np.arange(1, BINS) / BINS) for x in measured.T])
     model = QualityModel(edges, np.zeros(3 * len(edges) * (BINS + 1) + PAIRS))
