@@ -24,14 +24,17 @@ def kinds() -> np.ndarray:
     numbers that Python doesn't know yet are as the library has them.
     """
     of = {"L": LETTER, "N": NUMBER, "Z": SPACE, "M": MARK}
-    names = [unicodedata.category(chr(c)) for c in range(sys.maxunicode + 1)]
-    table = np.array([of.get(name[0], OTHER) for name in names], np.uint8)
-    table[[*range(0x09, 0x0E), 0x85]] = SPACE
+    table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    every = "".join(chr(c) if name == "Cn" else "\0" for c, name in enumerate(names))
-    for run in regex.finditer(r"[\p{L}\p{N}]", every):
-        c = run.group()
-        table[run.start()] = LETTER if len(cut(f"a{c}a")) == 1 else NUMBER if len(cut(f"1{c}1")) == 1 else OTHER
+    # A plane's sixteenth at a time, as lists of all code points take 100 MB.
+    for start in range(0, len(table), 1 << 12):
+        names = [unicodedata.category(chr(c)) for c in range(start, min(start + (1 << 12), len(table)))]
+        table[start:start + len(names)] = [of.get(name[0], OTHER) for name in names]
+        unknown = "".join(chr(start + k) if name == "Cn" else "\0" for k, name in enumerate(names))
+        for run in regex.finditer(r"[\p{L}\p{N}]", unknown):
+            c = run.group()
+            table[ord(c)] = LETTER if len(cut(f"a{c}a")) == 1 else NUMBER if len(cut(f"1{c}1")) == 1 else OTHER
+    table[[*range(0x09, 0x0E), 0x85]] = SPACE
     return table
 
 

@@ -23,6 +23,8 @@ from feedguard.llm.common import text_slices
 from feedguard.session import ship_package
 
 UNDETERMINED = "und"
+# Text judged at once, and words remembered, inside a task: both bound its memory.
+SLICE_BYTES, WORDS = 1 << 20, 250_000
 # Lengths of the n-grams, in the order they are tried. Words are kept as length 0.
 GRAM_LENGTHS = (4, 3, 2, 1)
 
@@ -35,7 +37,7 @@ class LanguageModel:
     languages: list[str]
     places: dict[str, int]
     scores: np.ndarray
-    known: Remembered = field(default_factory=Remembered)
+    known: Remembered = field(default_factory=lambda: Remembered(WORDS))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Scores per language for each word; zeros where no unit of it is known."""
@@ -160,7 +162,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     def predicted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             names, scores = [], [np.empty(0)]
-            for part in text_slices([pa.RecordBatch.from_arrays([batch], ["text"])], "text"):
+            for part in text_slices([pa.RecordBatch.from_arrays([batch], ["text"])], "text", SLICE_BYTES):
                 some, sure = shared.value.predict(part.column("text").to_pylist())
                 names += some
                 scores.append(sure)
