@@ -490,3 +490,46 @@ def assertion_history(spark: SparkSession, base_dir: str) -> DataFrame:
     path = posixpath.join(run_dir(spark, "assertion_history"), "assertion_history")
     sinks.write_parquet(history(read_feed(spark, base_dir)), path)
     return spark.read.parquet(path)
+
+
+def held_delivery_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full-refresh run without deliveries that fail too often: these are held back and reported.
+    Returns the clean table."""
+    from feedguard.plans.held_load import run_held_load
+    from feedguard.plans.quarantine import read_clean
+    from feedguard.session import run_dir
+
+    out = run_dir(spark, "held_delivery_load")
+    run_held_load(read_feed(spark, base_dir), out)
+    return read_clean(spark, out)
+
+
+def ledger_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger with derived columns computed anew and without rows that lack a required value."""
+    from feedguard.plans.corrections import repair_ledger
+    from feedguard.session import run_dir
+
+    return repair_ledger(read_ledger(spark, base_dir), run_dir(spark, "ledger_repair"))
+
+
+# ---- patterns behind single rows ------------------------------------------------------
+
+def reject_root_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries, types, channels, currencies and statuses in which each gate rule fails most."""
+    from feedguard.operators.root_causes import reject_root_causes as causes
+
+    return causes(tagged_feed(spark, base_dir))
+
+
+def split_high_value_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that move more than the high-value threshold within a day in smaller transactions."""
+    from feedguard.operators.movements import split_high_value
+
+    return split_high_value(quarantine_clean(spark, base_dir))
+
+
+def suspected_double_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments posted again under another id within a day, over the ledger with the feed merged in."""
+    from feedguard.operators.movements import double_postings
+
+    return double_postings(ledger.merge_clean_into_ledger(read_ledger(spark, base_dir), quarantine_clean(spark, base_dir)))

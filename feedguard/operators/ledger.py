@@ -103,6 +103,19 @@ def clean_schema_check(ledger: DataFrame) -> DataFrame:
     return pk.unionByName(stacked).withColumn("passed", F.col("violations") == 0)
 
 
+def incomplete_rows(ledger: DataFrame) -> DataFrame:
+    """Rows that lack a value the declared schema requires, each with ``reject_reason``: a code
+    followed by ``;`` for every missing column. Only null counts as missing."""
+    reason = F.concat_ws("", *[F.when(F.col(c).isNull(), F.lit(f"MISSING_{c.upper()};")) for c in NOT_NULL_COLUMNS])
+    return ledger.withColumn("reject_reason", reason).where("reject_reason != ''")
+
+
+def repaired_rows(ledger: DataFrame) -> DataFrame:
+    """All other rows, with the derived columns computed anew from timestamp and amount."""
+    complete = ledger.where(" and ".join(f"{c} is not null" for c in NOT_NULL_COLUMNS))
+    return complete.withColumns(derived_columns()).select(*CLEAN_COLUMNS)
+
+
 def ledger_status_transitions(clean: DataFrame, ledger: DataFrame) -> DataFrame:
     """Status changes a merge applies: per (ledger status, feed status), the transactions
     whose clean feed row replaces a ledger row with a different status (null-safe).
@@ -170,6 +183,10 @@ WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.transaction_id IS NOT DISTINCT F
 
 
 _LEDGER_SQL = _ledger_sql()
+LEDGER_REPAIR_SQL = f"""
+SELECT {", ".join(NOT_NULL_COLUMNS)}, CAST(transaction_timestamp AS DATE) AS transaction_date, CAST(hour(transaction_timestamp) AS INTEGER) AS transaction_hour,
+  dayname(transaction_timestamp) AS day_of_week, isodow(transaction_timestamp) IN (6, 7) AS is_weekend, abs(amount) > 10000 AS is_high_value
+FROM txn_ledger WHERE {" AND ".join(f"{c} IS NOT NULL" for c in NOT_NULL_COLUMNS)}"""
 LEDGER_CHANGES_SQL = _LEDGER_SQL["ledger_changes"]
 DERIVED_FIELD_CHECK_SQL = _LEDGER_SQL["derived_field_check"]
 CLEAN_SCHEMA_CHECK_SQL = _LEDGER_SQL["clean_schema_check"]

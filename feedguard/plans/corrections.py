@@ -1,5 +1,5 @@
-"""Runs that add to published tables: recovered quarantine rows, euro amounts, the ungated
-transform and the history of transactions. Each writes new folders below ``out_dir``."""
+"""Runs that correct or add to published tables: recovered quarantine rows, euro amounts, the
+ungated transform and the repaired ledger. Each writes new folders below ``out_dir``."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedguard.functions.derive import transform_transactions
 from feedguard.functions.parse import amount_unparseable, timestamp_unparseable
 from feedguard.operators.currency import in_eur
+from feedguard.operators.ledger import incomplete_rows, repaired_rows
 from feedguard.operators.replay import RECOVERED_COLUMNS, recoverable_rows
 from feedguard.plans.quarantine import CLEAN_TABLE, REJECTED_TABLE, read_clean, read_rejected
 from feedguard.sources import sinks
@@ -54,3 +55,10 @@ def run_strict_transform(feed: DataFrame, out_dir: str) -> DataFrame:
     _written(feed.where(untypable), out_dir, "untypable")
     typed = transform_transactions(feed.where(~untypable))
     return _written(typed.select("ingest_seq", *CLEAN_SCHEMA.fieldNames()), out_dir, "transformed")
+
+
+def repair_ledger(ledger: DataFrame, out_dir: str) -> DataFrame:
+    """Write the repaired ledger and, apart from it, the rows that lack a required value, each
+    with its reason. ``out_dir`` must not hold the ledger that is read."""
+    _written(incomplete_rows(ledger), out_dir, "ledger_rejected")
+    return _written(repaired_rows(ledger), out_dir, "ledger")

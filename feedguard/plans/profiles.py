@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedguard.operators import assertions, profiles, ranking, reports
 from feedguard.sources import sinks
@@ -22,8 +23,8 @@ class MartBuild:
 def build_mart(spark: SparkSession, feed: DataFrame, out_dir: str, *, fail_on_assertion: bool = True,
                fact_table: str | None = None) -> MartBuild:
     """Load the raw feed as a named table, publish staging as a view and the fact as a
-    table, then run the nine assertions (stored with the build). With
-    ``fail_on_assertion`` a failing assertion raises ``AssertionFailure``.
+    table, then run the nine assertions. Their results and whether the build failed on any
+    are stored with it; the fact stays published. With ``fail_on_assertion`` a failing assertion raises ``AssertionFailure``.
     ``fact_table`` also registers the fact under that name in the session catalog."""
     feed.createOrReplaceTempView("raw_transactions")
     staging = profiles.mart_staging(spark.table("raw_transactions"))
@@ -40,7 +41,10 @@ def build_mart(spark: SparkSession, feed: DataFrame, out_dir: str, *, fail_on_as
         sinks.write_parquet(assertions.assertion_suite(cached, fact), suite_path)
     finally:
         cached.unpersist()
-    failed = assertions.failed_assertions(spark.read.parquet(suite_path))
+    results = spark.read.parquet(suite_path)
+    status = results.agg(F.count_if(~F.col("passed")).alias("failed_assertions")).withColumn("failed", F.col("failed_assertions") > 0)
+    sinks.write_parquet(status, posixpath.join(out_dir, "build_status"))
+    failed = assertions.failed_assertions(results)
     if failed and fail_on_assertion:
         raise assertions.AssertionFailure(f"failing assertions: {', '.join(failed)}")
     return MartBuild(out_dir, failed)

@@ -146,7 +146,8 @@ OUTPUT_SCHEMAS = {
 
 
 def _read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(OUTPUT_SCHEMAS[name]).parquet(posixpath.join(out_dir, name))
+    """An output as it stands, without the batch number that its folders carry."""
+    return spark.read.schema(OUTPUT_SCHEMAS[name]).parquet(posixpath.join(out_dir, name)).drop(BATCH)
 
 
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:

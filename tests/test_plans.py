@@ -13,6 +13,7 @@ BATCH_JOBS = [
     "top_accounts_with_ties", "stage_funnel", "duplicate_id_groups", "ledger_changes", "rejects_by_account",
     "dedup_winner_diff", "approx_top_accounts", "approx_distinct_accounts_daily",
     "approx_amount_quantiles_by_channel", "clean_schema_check", "derived_field_check",
+    "reject_root_causes", "split_high_value_alerts", "suspected_double_postings",
 ]
 
 

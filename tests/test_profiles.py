@@ -92,6 +92,7 @@ def test_mart_build_fails_on_assertions(spark, scratch):
     f = feed(spark, {"channel": "FAX"})
     with pytest.raises(assertions.AssertionFailure):
         build_mart(spark, f, scratch)
+    assert spark.read.parquet(scratch + "/build_status").first().failed
     ok = build_mart(spark, feed(spark, {}), scratch + "/ok", fact_table="fct_transactions")
     assert ok.failed == []
     assert spark.table("fct_transactions").count() == 1
