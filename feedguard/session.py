@@ -53,12 +53,19 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return posixpath.join(shared_dir(spark), "feedguard-runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+# Rows go to Python workers in batches of about this size. By default only their number is
+# limited, and ten thousand long texts at once take much of a worker's memory.
+ARROW_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (needed by the pandas-backed
-    operators): zip it once into the shared folder and add it with ``addPyFile``."""
+    operators): zip it once into the shared folder and add it with ``addPyFile``. Also bounds
+    the batches that workers receive, unless the session sets a bound of its own."""
     import os
     import zipfile
 
+    spark.conf.set(ARROW_BATCH[0], spark.conf.get(*ARROW_BATCH))
     sc = spark.sparkContext
     marker = "_feedguard_shipped"
     if getattr(sc, marker, False):
