@@ -218,6 +218,23 @@ def test_shards_divide_only_groups_larger_than_a_shard(spark):
     assert [len(found[t]) for t in ("third", "most", "whole", "half")] == [8, 1, 1, 1]
 
 
+def test_few_rows_move_when_a_sharded_corpus_grows(spark):
+    texts = [f"copy{i % 100}" for i in range(400)] + ["hot"] * 60 + [f"t{i}" for i in range(740)]
+    docs = spark.createDataFrame(list(enumerate(texts)), EMPTY)
+    before = {r.doc_id: r.shard for r in sharding.balanced_shards(docs, 12).collect()}
+    grown = [(i, t, before.get(i, 99 if i % 2 else None)) for i, t in enumerate(texts + [f"copy{i}" for i in range(60)])]
+    rows = sharding.balanced_shards(spark.createDataFrame(grown, EMPTY + ", shard int"), 12, start="shard").collect()
+    assert sorted(Counter(r.shard for r in rows).values()) == [105] * 12
+    assert all(len({r.shard for r in rows if grown[r.doc_id][1] == t}) == 1 for t in {*texts[:460]})
+    assert sum(r.shard != before[r.doc_id] for r in rows if r.doc_id in before) < 120
+
+
+def test_texts_that_no_shard_has_room_for_are_divided(spark):
+    found = shards_of_texts(spark, [f"copy{i // 5}" for i in range(240)], 20)
+    sizes = sum(found.values(), Counter())
+    assert set(sizes.values()) == {12} and len(sizes) == 20 and sum(len(s) == 1 for s in found.values()) >= 38
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = random.Random(8)
     rows = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(300)] + [(300 + i, [0.5] * 6) for i in range(60)]
