@@ -1,7 +1,7 @@
 """WARC archives whose records are Zstandard frames with a common dictionary.
 
 An archive starts with a skippable frame that holds the dictionary, trained on a sample of
-the pages. Each record is a frame of its own, so a reader can start at any record. Of pages
+the records. Each record is a frame of its own, so a reader can start at any record. Of pages
 with equal, not too small payloads one is stored as a response; the others are revisit
 records that name it.
 
@@ -35,14 +35,23 @@ SKIPPABLE = 0x184D2A5D
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def train_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from a bounded sample of pages; empty if there is too little to learn from."""
+def train_dictionary(pages: DataFrame, date: str) -> bytes:
+    """A dictionary from the records of a bounded sample of pages; empty if there is too little
+    to learn from. Of each page it sees a response and a revisit record, with the start of the
+    html, and a piece from anywhere in the html."""
     share = min(1.0, SAMPLE_PAGES / max(pages.count(), 1))
     chosen = F.pmod(F.xxhash64("page_id", "url"), F.lit(1_000_000)) < F.lit(round(share * 1_000_000))
-    rows = pages.where(chosen).select(F.substring(F.encode("html", "utf-8"), 1, SAMPLE_BYTES)).limit(2 * SAMPLE_PAGES).collect()
-    samples = [bytes(r[0]) for r in rows if r[0]]
+    html = F.coalesce("html", F.lit(""))
+    size = F.octet_length(html)
+    place = F.pmod(F.xxhash64("url", "page_id"), F.greatest(size - SAMPLE_BYTES // 2, F.lit(1))).cast("int") + 1
+    rows = pages.where(chosen).select(
+        "page_id", F.substring("url", 1, SAMPLE_BYTES).alias("url"), F.substring(html, 1, SAMPLE_BYTES // 2).alias("html"), F.sha1(html).alias("payload_digest"),
+        size.alias("payload_bytes"), F.substr(F.encode(html, "utf-8"), place, F.lit(SAMPLE_BYTES // 2)).alias("piece")).limit(2 * SAMPLE_PAGES).collect()
+    samples = []
+    for page in (r.asDict() for r in rows):
+        samples += [record(page | {"refers_to": None}, date), record(page | {"refers_to": page["page_id"] or 0}, date), bytes(page["piece"])]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [s for s in samples if s]).as_bytes()
     except zstandard.ZstdError:
         return b""
 
@@ -87,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     spark = pages.sparkSession
     ship_package(spark)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    shared = spark.sparkContext.broadcast(train_dictionary(pages))
+    shared = spark.sparkContext.broadcast(train_dictionary(pages, date))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
