@@ -31,6 +31,8 @@ LEAST_REVISIT = 1000
 # Pages that the dictionary is trained on, bytes taken as samples of each, and its size.
 SAMPLE_PAGES, SAMPLE_BYTES, DICTIONARY_BYTES = 1000, 8192, 65_536
 ARCHIVE_BYTES = 64 << 20
+# Tasks that archives are read in at most; each reads one archive if there are no more.
+MOST_READERS = 20_000
 SKIPPABLE = 0x184D2A5D
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -180,5 +182,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                             found, held = [], 0
                 yield pa.RecordBatch.from_pylist(found, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(
+    # Their list is small, and adaptive execution would give it to one task if no number were given.
+    tasks = min(max(archives.count(), 1), MOST_READERS)
+    return archives.select("path").repartition(tasks).mapInArrow(
         rows, "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long")
