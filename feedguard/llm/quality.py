@@ -172,15 +172,17 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """Fit a model on a bounded sample of labelled documents.
 
     ``labels`` has 0 or 1 for some keys. At most ``documents`` distinct texts are drawn by
-    their hash, of ``size`` bytes together, and read whole. Texts and labels that are null take no
-    part; if equal texts have different labels, the more frequent one counts. Returns None
-    if nothing is labelled.
+    their hash, of ``size`` bytes together, and read whole. Those of more than a sixteenth of
+    ``size`` come last, so that one huge text never takes the place of all others. Texts and labels
+    that are null take no part; if equal texts have different labels, the more frequent one
+    counts. Returns None if nothing is labelled, or only texts larger than ``size``.
     """
     narrow = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.octet_length(text).alias("size"))
     known = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("label"))
     drawn = narrow.join(known, "key").groupBy("content").agg(
         F.min("key").alias("key"), F.avg("label").alias("label"), F.max("size").alias("size")).orderBy("content").limit(documents)
-    fits = drawn.withColumn("total", F.sum("size").over(Window.orderBy("content").rowsBetween(Window.unboundedPreceding, 0))).where(F.col("total") <= size)
+    order = Window.orderBy(F.col("size") > size // 16, "content").rowsBetween(Window.unboundedPreceding, 0)
+    fits = drawn.withColumn("total", F.sum("size").over(order)).where(F.col("total") <= size)
     sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("content")).join(
         F.broadcast(fits.select("key", "content", "label")), ["key", "content"]).dropDuplicates(["content"]).orderBy("content").select("text", "label").toArrow()
     if not sample.num_rows:

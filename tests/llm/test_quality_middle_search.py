@@ -60,6 +60,14 @@ def test_quality_of_odd_texts(spark):
     assert quality.train(docs, labels, documents=10, size=200) is not None
 
 
+def test_huge_texts_leave_room_for_others_in_training(spark):
+    texts = ["x" * 5000 + str(i) for i in range(8)] + [f"A line {i}." for i in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(16)], "doc_id long, quality int")
+    assert quality.train(docs, labels, size=4000) is not None
+    assert quality.train(docs.where("doc_id < 8"), labels, size=4000) is None
+
+
 def cut(key, text):
     tokens = re.findall("[A-Za-z]+|[^A-Za-z]", text)
     digest = hashlib.sha256(f"1:{'' if key is None else key}".encode()).hexdigest()
