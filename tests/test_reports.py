@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from feedguard.operators import deliveries, gate, reports
+from feedguard.operators import deliveries, gate, ledger, reports
 from rows import feed
 
 FRIDAY, SATURDAY, SUNDAY = (dt.date(2026, 2, d) for d in (13, 14, 15))
@@ -78,3 +78,45 @@ def test_manifest_outcomes(spark):
         "feed_file string, sender string, announced_at timestamp_ntz, declared_rows long")
     found = {r["feed_file"]: r["outcome"] for r in deliveries.manifest_reconciliation(manifest, landed).collect()}
     assert found == {"evening.csv": "ok", "stray.csv": "unannounced", "short.csv": "count_mismatch", "lost.csv": "missing"}
+
+
+MORNING, EVENING = dt.datetime(2026, 2, 18, 1, 30), dt.datetime(2026, 2, 18, 20)
+
+
+def test_duplicate_groups_count_copies_deliveries_and_versions(spark):
+    sent = feed(
+        spark, {"transaction_id": "a"}, {"transaction_id": "a"}, {"transaction_id": "a", "amount": "-73.150", "landed_at": EVENING},
+        {"transaction_id": None}, {"transaction_id": None, "status": None}, {"transaction_id": "once"})
+    assert rows(deliveries.duplicate_id_groups(sent)) == {("a", 3, 2, 2, 1, MORNING, EVENING), (None, 2, 1, 2, 4, MORNING, MORNING)}
+
+
+def test_senders_answer_for_the_files_they_announced(spark):
+    judged = gate.tag(feed(spark, {"transaction_id": "a"}, {"transaction_id": "b", "status": "?"}, {"transaction_id": "c", "feed_file": "stray.csv"}))
+    manifest = spark.createDataFrame(
+        [("evening.csv", "north", MORNING, 2), ("evening.csv", "north", EVENING, 2), ("lost.csv", "north", MORNING, 1), ("lost.csv", "south", MORNING, 1)],
+        "feed_file string, sender string, announced_at timestamp_ntz, declared_rows long")
+    assert rows(deliveries.sender_quality(judged, manifest)) == {
+        ("north", 2, 1, 2, 1, 1, 50.0), ("south", 1, 0, 0, 0, 0, None), (None, 0, 1, 1, 1, 0, 100.0)}
+
+
+def test_late_rows_restate_published_days(spark):
+    judged = gate.tag(feed(
+        spark, {"transaction_id": "a", "amount": "10"}, {"transaction_id": "b", "amount": "?"},
+        {"transaction_id": "c", "amount": "-4", "feed_file": "late.csv", "landed_at": EVENING},
+        {"transaction_id": "a", "feed_file": "late.csv", "landed_at": EVENING},
+        {"transaction_id": "d", "feed_file": "late.csv", "landed_at": EVENING, "transaction_timestamp": "2026-02-18T08:00:00"}))
+    assert rows(deliveries.late_row_restatements(judged)) == {
+        ("late.csv", EVENING, dt.date(2026, 2, 17), 2, D("10.00"), 3, D("6.00"))}
+
+
+def test_changes_that_a_merge_brings_to_the_ledger(spark):
+    def clean(*changes):
+        return gate.clean_rows(gate.tag(feed(spark, *changes)))
+
+    loaded = clean({"transaction_id": "same"}, {"transaction_id": "moved"}, {"transaction_id": "old"}, {"transaction_id": None})
+    sent = clean({"transaction_id": "same"}, {"transaction_id": "moved", "status": "COMPLETED", "amount": "20000"}, {"transaction_id": "new"}, {"transaction_id": None})
+    assert {(r.transaction_id, r.change_type, *r.changed_columns) for r in ledger.ledger_changes(sent, loaded).collect()} == {
+        ("same", "unchanged"), ("moved", "update", "amount", "is_high_value", "status"), ("new", "insert"), (None, "insert")}
+    assert rows(ledger.ledger_status_transitions(sent, loaded)) == {("PENDING", "COMPLETED", 1)}
+    merged = {r.transaction_id: r.status for r in ledger.merge_clean_into_ledger(loaded, sent).collect()}
+    assert merged == {"same": "PENDING", "moved": "COMPLETED", "old": "PENDING", "new": "PENDING", None: "PENDING"}
