@@ -1,5 +1,6 @@
 """Runs that publish tables: round trips, reruns and resumption."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -146,3 +147,31 @@ def test_deliveries_load_when_the_first_has_no_rejected_row(spark, scratch):
     rows = feed(spark, {}, {"feed_file": "later.csv", "transaction_id": "b"}, {"feed_file": "later.csv"})
     resumable.run_resumable_load(spark, rows, None, scratch)
     assert sorted(r.transaction_id for r in resumable.read_loaded_clean(spark, scratch).collect()) == ["7c1e-41", "b"]
+
+
+def test_long_backlog_loads_in_few_steps(spark, scratch, monkeypatch):
+    # Made-up deliveries of one new row each; all but the first repeat the first one's id too.
+    def landed(i):
+        at = {"feed_file": f"f{i:02d}.csv", "landed_at": dt.datetime(2026, 1, 1) + dt.timedelta(hours=i)}
+        return [{**at, "ingest_seq": 2 * i, "transaction_id": f"t{i}"}, *([{**at, "ingest_seq": 2 * i + 1, "transaction_id": "t0"}] if i else [])]
+
+    rows = feed(spark, *[r for i in range(24) for r in landed(i)])
+    steps, real = [], resumable.load_deliveries
+
+    def stopping(spark, staged, work_dir, step):
+        if len(steps) == 2:
+            raise InterruptedError
+        steps.append(step)
+        real(spark, staged, work_dir, step)
+
+    assert resumable.run_resumable_load(spark, rows, None, scratch, max_deliveries=1) == ["f00.csv|2026-01-01 00:00:00"]
+    with monkeypatch.context() as m:
+        m.setattr(resumable, "load_deliveries", stopping)
+        with pytest.raises(InterruptedError):
+            resumable.run_resumable_load(spark, rows, None, scratch)
+        assert len(resumable.loaded_keys(spark, scratch)) == 1 + sum(map(len, steps)) < 24
+        m.setattr(resumable, "load_deliveries", lambda *a: (steps.append(a[-1]), real(*a)))
+        resumable.run_resumable_load(spark, rows, None, scratch)
+    assert len(steps) <= 2 + resumable.MOST_STEPS and sum(map(len, steps)) == 23
+    assert sorted(r.transaction_id for r in resumable.read_loaded_clean(spark, scratch).collect()) == sorted(f"t{i}" for i in range(24))
+    assert len(os.listdir(os.path.join(scratch, "clean"))) >= 24  # each delivery has its own partition
