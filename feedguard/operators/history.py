@@ -1,8 +1,9 @@
 """Every version of each transaction with the time it was valid.
 
 The ledger gives the first state of a transaction, the feed's copies its later ones. A copy
-that changes nothing adds no version. States are compared inside each delivery, and deliveries
-by their last states, so no task has to hold all copies of one id.
+that changes nothing adds no version. All states of an id are compared in one task, with one
+shuffle of the rows. The few ids with very many copies are spread by delivery instead: states are
+compared inside each delivery, and deliveries by their last states.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from feedguard.operators.profiles import PROFILES_SQL, TYPED_COLUMNS, staging_ro
 
 STATE = [c for c in TYPED_COLUMNS if c != "transaction_id"]
 
+# An id with more copies than this is spread over several tasks. Few ids can have so many.
+MOST_COPIES = 100_000
 
-def transaction_history(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+
+def transaction_history(ledger: DataFrame, feed: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
     """One row per version: its number from 1, the cleaned columns, ``valid_from`` (null for
     the ledger's state), ``valid_to`` (null for the last) and ``is_current``. Rejected feed
     rows count too; rows without an id don't."""
@@ -27,6 +31,24 @@ def transaction_history(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     columns = ["transaction_id", "landed_at", "ingest_seq", F.struct(*STATE).alias("state")]
     states = start.select(*columns).unionByName(later.select(*columns)).where("transaction_id != ''")
 
+    copies = states.groupBy("transaction_id").agg(F.count("*").alias("n"))
+    frequent = F.broadcast(copies.where(F.col("n") > most_copies).select("transaction_id"))
+    return versions_by_id(states.join(frequent, "transaction_id", "left_anti")).unionByName(
+        versions_by_delivery(states.join(frequent, "transaction_id", "left_semi")))
+
+
+def versions_by_id(states: DataFrame) -> DataFrame:
+    """The versions of each id, from (transaction_id, landed_at, ingest_seq, state) rows."""
+    order = Window.partitionBy("transaction_id").orderBy(F.col("landed_at").asc_nulls_first(), "ingest_seq")
+    versions = states.withColumn("before", F.lag("state").over(order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return versions.select(
+        "transaction_id", F.row_number().over(order).alias("version_no"), "state", F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(order).alias("valid_to"), F.lead("ingest_seq").over(order).isNull().alias("is_current")).select(
+        "transaction_id", "version_no", "state.*", "valid_from", "valid_to", "is_current")
+
+
+def versions_by_delivery(states: DataFrame) -> DataFrame:
+    """The same versions, without bringing all states of an id together."""
     delivery = ["transaction_id", "landed_at"]
     inside = Window.partitionBy(*delivery).orderBy("ingest_seq")
     across = Window.partitionBy("transaction_id").orderBy(F.col("landed_at").asc_nulls_first())

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 from feedguard.operators import gate
 from feedguard.operators.assertion_history import assertion_history
 from feedguard.operators.currency import in_eur
-from feedguard.operators.history import transaction_history
+from feedguard.operators.history import transaction_history, versions_by_id
 from feedguard.plans.corrections import replay_quarantine, run_strict_transform
 from feedguard.plans.quarantine import read_clean, read_quarantine_csv, read_rejected, run_quarantine_etl
 from feedguard.sources.tables import NULL_MARKERS, read_feed_csv
@@ -65,6 +65,20 @@ def test_history_keeps_changes_only(spark):
         ("t", 3): ("FAILED", tuesday, tuesday, False), ("t", 4): ("PENDING", tuesday, None, True)}
 
 
+def test_history_of_frequent_ids_is_the_same(spark):
+    ledger = gate.clean_rows(gate.tag(feed(spark, {"transaction_id": "t1"}, {"transaction_id": "old"})))
+    copies = feed(spark, *[{"transaction_id": f"t{i % 4}", "status": "PENDING" if i % 3 else "FAILED", "landed_at": dt.datetime(2026, 3, 1 + i // 8)}
+                           for i in range(40 - 1)])
+    once, mixed, spread = (sorted(transaction_history(ledger, copies, n).collect(), key=repr) for n in (99, 10, 0))
+    assert once == mixed == spread and len(once) > 20
+
+
+def test_history_shuffles_rows_once(spark):
+    states = spark.createDataFrame([("t", dt.datetime(2026, 3, 1), 1, ("PENDING",))],
+                                   "transaction_id string, landed_at timestamp_ntz, ingest_seq long, state struct<status: string>")
+    assert versions_by_id(states)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 1
+
+
 def test_untypable_rows_are_set_aside(spark, scratch):
     rows = feed(spark, {"amount": "7 EUR"}, {"amount": "", "transaction_timestamp": ""}, {"transaction_timestamp": "soon"}, {"account_id": None, "status": " "})
     found = {r.ingest_seq: (r.amount, r.transaction_hour, r.is_weekend, r.status) for r in run_strict_transform(rows, scratch).collect()}
