@@ -56,3 +56,14 @@ def test_inferring_reader(spark, scratch):
     types = dict(df.dtypes)
     assert types["amount"] == "double" and types["transaction_timestamp"].startswith("timestamp")
     assert df.where(F.col("transaction_id") == "t1").count() == 1
+
+
+def test_csv_lines_are_not_shuffled_for_their_file_numbers(spark, scratch):
+    write(os.path.join(scratch, "a.csv"), ["t1,A,DEPOSIT,POS,1,EUR,COMPLETED,2026-01-01T10:00:00"])  # made up
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_feed_csv(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
