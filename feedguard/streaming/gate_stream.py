@@ -2,8 +2,8 @@
 
 Deliveries land as Parquet files in a folder; the file source reads them in landing
 order. Each micro-batch goes through the batch gate in ``foreachBatch``. For the duplicate
-rule, the first arrival of every id is stored per micro-batch, and a batch is compared with
-those stored before it that have one of its ids. Each output is a Parquet table partitioned by
+rule, the first arrival of every id is stored with the micro-batch that brought it, and a batch
+is compared with those stored before it that have one of its ids. Each output is a Parquet table partitioned by
 ``batch_id`` and every micro-batch replaces only its own partition, so a batch replayed
 after a restart (same id, same input, from the checkpoint) rewrites identical rows:
 each row is output exactly once.
@@ -63,6 +63,8 @@ def _earlier_arrivals(batch: DataFrame, out_dir: str, batch_id: int) -> DataFram
 
 
 def _batch_writer(out_dir: str, outputs: tuple[str, ...]):
+    duplicate = F.col(gate.flag_name(config.DUPLICATE_TRANSACTION_ID))
+
     def process(batch: DataFrame, batch_id: int) -> None:
         tagged = (
             gate.tag(batch, prior_arrivals=_earlier_arrivals(batch, out_dir, batch_id))
@@ -70,8 +72,6 @@ def _batch_writer(out_dir: str, outputs: tuple[str, ...]):
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         try:
-            firsts = tagged.groupBy("transaction_id").agg(F.min("ingest_seq").alias("ingest_seq"))
-            _write_batch_partition(firsts, posixpath.join(out_dir, "arrivals"), batch_id)
             clean = tagged.where(gate.is_clean()).select(*gate.clean_columns(), "ingest_seq", "feed_file", "landed_at")
 
             def p(name: str) -> str:
@@ -88,12 +88,11 @@ def _batch_writer(out_dir: str, outputs: tuple[str, ...]):
                     F.count("amount").alias("amounts"))
                 _write_batch_partition(partial, p("daily_kpis"), batch_id)
             if "file_quality" in outputs:
-                dup = gate.flag_name(config.DUPLICATE_TRANSACTION_ID)
                 partial = tagged.groupBy("feed_file", "landed_at").agg(
                     F.count(F.lit(1)).alias("raw_rows"),
                     F.count_if(gate.is_clean()).alias("clean_rows"),
                     F.count_if(~gate.is_clean()).alias("rejected_rows"),
-                    F.count_if(F.col(dup)).alias("duplicate_rows"))
+                    F.count_if(duplicate).alias("duplicate_rows"))
                 _write_batch_partition(partial, p("file_quality"), batch_id)
             if "alerts" in outputs:
                 alerts = clean.where(F.col("is_high_value")).select(
@@ -102,6 +101,8 @@ def _batch_writer(out_dir: str, outputs: tuple[str, ...]):
                 _write_batch_partition(alerts, p("alerts"), batch_id)
             if "ledger" in outputs:
                 _write_batch_partition(clean.select(*CLEAN_SCHEMA.fieldNames()), p("ledger_deltas"), batch_id)
+            # Last, since Spark drops the cached rows when a folder they were read from changes.
+            _write_batch_partition(tagged.where(~duplicate).select("transaction_id", "ingest_seq"), p("arrivals"), batch_id)
         finally:
             tagged.unpersist()
 

@@ -95,3 +95,13 @@ def test_outputs_without_rows_can_be_read(spark, scratch):
     gate_stream.start_gate_stream(spark, landing + "/*", out, ckpt).awaitTermination()
     assert gate_stream.read_alerts(spark, out).count() == gate_stream.read_rejected(spark, out).count() == 0
     assert gate_stream.read_clean(spark, out).count() == 1
+
+
+def test_first_arrivals_are_stored_once(spark, scratch):
+    # the made-up deliveries repeat "a" across batches and "d" and null inside one
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    for i, d in enumerate(deliveries(spark)):
+        land(spark, landing, i, d)
+    gate_stream.start_gate_stream(spark, landing + "/*", out, ckpt, ("file_quality",)).awaitTermination()
+    stored = spark.read.parquet(os.path.join(out, "arrivals")).collect()
+    assert sorted((r["ingest_seq"], r["transaction_id"]) for r in stored) == [(1, "a"), (2, "b"), (3, "c"), (5, "d"), (7, None), (9, "e")]
