@@ -36,6 +36,7 @@ from feedguard.sources.schemas import CLEAN_SCHEMA, FEED_SCHEMA, REJECTED_SCHEMA
 
 ALL_OUTPUTS = ("clean", "rejected", "daily_kpis", "file_quality", "alerts", "ledger")
 BATCH = "batch_id"
+DUPLICATE = gate.flag_name(config.DUPLICATE_TRANSACTION_ID)
 
 
 def read_landing(spark: SparkSession, landing_glob: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -63,15 +64,17 @@ def _earlier_arrivals(batch: DataFrame, out_dir: str, batch_id: int) -> DataFram
 
 
 def _batch_writer(out_dir: str, outputs: tuple[str, ...]):
-    duplicate = F.col(gate.flag_name(config.DUPLICATE_TRANSACTION_ID))
+    duplicate = F.col(DUPLICATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tagged = (
-            gate.tag(batch, prior_arrivals=_earlier_arrivals(batch, out_dir, batch_id))
-            .select(*gate.output_columns(("feed_file", "landed_at")))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        # The few ids that repeat are found once. Counted first, so that Spark knows how few they are
+        # and doesn't shuffle the whole rows to join them.
+        firsts = gate.first_arrivals(batch, prior_arrivals=_earlier_arrivals(batch, out_dir, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = gate.tag(gate.mark_repeats(batch, firsts), duplicate_col=DUPLICATE).select(*gate.output_columns(("feed_file", "landed_at")))
         try:
+            firsts.count()
+            if len(outputs) > 1:
+                tagged.persist(StorageLevel.MEMORY_AND_DISK)
             clean = tagged.where(gate.is_clean()).select(*gate.clean_columns(), "ingest_seq", "feed_file", "landed_at")
 
             def p(name: str) -> str:
@@ -102,9 +105,11 @@ def _batch_writer(out_dir: str, outputs: tuple[str, ...]):
             if "ledger" in outputs:
                 _write_batch_partition(clean.select(*CLEAN_SCHEMA.fieldNames()), p("ledger_deltas"), batch_id)
             # Last, since Spark drops the cached rows when a folder they were read from changes.
-            _write_batch_partition(tagged.where(~duplicate).select("transaction_id", "ingest_seq"), p("arrivals"), batch_id)
+            arrivals = gate.mark_repeats(batch.select("transaction_id", "ingest_seq"), firsts).where(~duplicate)
+            _write_batch_partition(arrivals.select("transaction_id", "ingest_seq"), p("arrivals"), batch_id)
         finally:
             tagged.unpersist()
+            firsts.unpersist()
 
     return process
 

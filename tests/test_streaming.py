@@ -105,3 +105,17 @@ def test_first_arrivals_are_stored_once(spark, scratch):
     gate_stream.start_gate_stream(spark, landing + "/*", out, ckpt, ("file_quality",)).awaitTermination()
     stored = spark.read.parquet(os.path.join(out, "arrivals")).collect()
     assert sorted((r["ingest_seq"], r["transaction_id"]) for r in stored) == [(1, "a"), (2, "b"), (3, "c"), (5, "d"), (7, None), (9, "e")]
+
+
+def test_a_single_output_is_not_cached(spark, scratch, monkeypatch):
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    for i, d in enumerate(deliveries(spark)):
+        land(spark, landing, i, d)
+    cached = []
+    persist = type(spark.range(1)).persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
+    gate_stream.start_gate_stream(spark, landing + "/*", out, ckpt, ("file_quality",)).awaitTermination()
+    # only the ids that repeat and their first arrivals
+    assert cached and all(len(columns) == 2 for columns in cached)
+    quality = {r["feed_file"]: r["duplicate_rows"] for r in gate_stream.read_file_quality(spark, out).collect()}
+    assert quality["f2.csv"] == 2 and quality["f3.csv"] == 1
