@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedguard.functions.derive import transform_transactions
 from feedguard.functions.money import growth_pct, mean_to_cents, percentage, rounded_quotient
+from feedguard.functions.parse import timestamp_value
 
 
 def frame(spark, rows):
@@ -87,3 +88,12 @@ def test_fields_do_not_depend_on_session_zone(spark):
         assert (r["transaction_hour"], r["day_of_week"], r["is_weekend"], r["late"]) == (2, "Sunday", True, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_timestamps_are_read_without_rewriting_the_text(spark, capsys):
+    texts = ["2026-02-17T16:42:05", "2026-02-17 16:42:05.25", "2026-02-30T00:00:00", "2026-02-17t16:42:05", "2026-02-17T24:00:00", None]
+    values = spark.createDataFrame([(t,) for t in texts], "t string").select(timestamp_value("t").alias("value"))
+    assert [r["value"] for r in values.collect()] == [
+        dt.datetime(2026, 2, 17, 16, 42, 5), dt.datetime(2026, 2, 17, 16, 42, 5, 250000), None, None, None, None]
+    values.explain()
+    assert "regexp_replace" not in capsys.readouterr().out
