@@ -67,9 +67,12 @@ def _batch_writer(out_dir: str, outputs: tuple[str, ...]):
     duplicate = F.col(DUPLICATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # Spark reads every column of a micro-batch whenever it reads one, so the ids are kept.
+        ids = batch.select("transaction_id", "ingest_seq").persist(StorageLevel.MEMORY_AND_DISK)
         # The few ids that repeat are found once. Counted first, so that Spark knows how few they are
         # and doesn't shuffle the whole rows to join them.
-        firsts = gate.first_arrivals(batch, prior_arrivals=_earlier_arrivals(batch, out_dir, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        earlier = _earlier_arrivals(ids, out_dir, batch_id)
+        firsts = gate.first_arrivals(ids, prior_arrivals=earlier).persist(StorageLevel.MEMORY_AND_DISK)
         tagged = gate.tag(gate.mark_repeats(batch, firsts), duplicate_col=DUPLICATE).select(*gate.output_columns(("feed_file", "landed_at")))
         try:
             firsts.count()
@@ -105,11 +108,12 @@ def _batch_writer(out_dir: str, outputs: tuple[str, ...]):
             if "ledger" in outputs:
                 _write_batch_partition(clean.select(*CLEAN_SCHEMA.fieldNames()), p("ledger_deltas"), batch_id)
             # Last, since Spark drops the cached rows when a folder they were read from changes.
-            arrivals = gate.mark_repeats(batch.select("transaction_id", "ingest_seq"), firsts).where(~duplicate)
+            arrivals = gate.mark_repeats(ids, firsts).where(~duplicate)
             _write_batch_partition(arrivals.select("transaction_id", "ingest_seq"), p("arrivals"), batch_id)
         finally:
             tagged.unpersist()
             firsts.unpersist()
+            ids.unpersist()
 
     return process
 

@@ -115,7 +115,18 @@ def test_a_single_output_is_not_cached(spark, scratch, monkeypatch):
     persist = type(spark.range(1)).persist
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
     gate_stream.start_gate_stream(spark, landing + "/*", out, ckpt, ("file_quality",)).awaitTermination()
-    # only the ids that repeat and their first arrivals
+    # only ids and arrival keys
     assert cached and all(len(columns) == 2 for columns in cached)
     quality = {r["feed_file"]: r["duplicate_rows"] for r in gate_stream.read_file_quality(spark, out).collect()}
     assert quality["f2.csv"] == 2 and quality["f3.csv"] == 1
+
+
+def test_ids_of_a_micro_batch_are_kept(spark, scratch, monkeypatch):
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    land(spark, landing, 0, deliveries(spark)[0])
+    cached = []
+    persist = type(spark.range(1)).persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
+    gate_stream.start_gate_stream(spark, landing + "/*", out, ckpt, ("alerts",)).awaitTermination()
+    assert ["transaction_id", "ingest_seq"] in cached
+    assert [a["transaction_id"] for a in gate_stream.read_alerts(spark, out).collect()] == ["b"]
