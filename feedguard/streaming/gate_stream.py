@@ -3,7 +3,7 @@
 Deliveries land as Parquet files in a folder; the file source reads them in landing
 order. Each micro-batch goes through the batch gate in ``foreachBatch``. For the duplicate
 rule, the first arrival of every id is stored with the micro-batch that brought it, and a batch
-is compared with those stored before it that have one of its ids. Each output is a Parquet table partitioned by
+is compared with those stored before it. Each output is a Parquet table partitioned by
 ``batch_id`` and every micro-batch replaces only its own partition, so a batch replayed
 after a restart (same id, same input, from the checkpoint) rewrites identical rows:
 each row is output exactly once.
@@ -52,15 +52,14 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
 
 
-def _earlier_arrivals(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame | None:
-    """First arrivals of the batch's ids in earlier batches. The batch's own are left out, so
+def _earlier_arrivals(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+    """First arrivals of all ids in earlier batches, each id once. The batch's own are left out, so
     a batch that is processed again after a restart gives the same result."""
-    spark, path = batch.sparkSession, posixpath.join(out_dir, "arrivals")
+    path = posixpath.join(out_dir, "arrivals")
     if not sinks.path_exists(spark, path):
         return None
-    stored = spark.read.schema(f"transaction_id string, ingest_seq long, {BATCH} long").parquet(path).where(F.col(BATCH) < batch_id)
-    ids = batch.select(F.col("transaction_id").alias("_id")).distinct()
-    return stored.join(ids, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_semi").drop(BATCH)
+    stored = spark.read.schema(f"transaction_id string, ingest_seq long, {BATCH} long").parquet(path)
+    return stored.where(F.col(BATCH) < batch_id).drop(BATCH)
 
 
 def _batch_writer(out_dir: str, outputs: tuple[str, ...]):
@@ -71,7 +70,7 @@ def _batch_writer(out_dir: str, outputs: tuple[str, ...]):
         ids = batch.select("transaction_id", "ingest_seq").persist(StorageLevel.MEMORY_AND_DISK)
         # The few ids that repeat are found once. Counted first, so that Spark knows how few they are
         # and doesn't shuffle the whole rows to join them.
-        earlier = _earlier_arrivals(ids, out_dir, batch_id)
+        earlier = _earlier_arrivals(batch.sparkSession, out_dir, batch_id)
         firsts = gate.first_arrivals(ids, prior_arrivals=earlier).persist(StorageLevel.MEMORY_AND_DISK)
         tagged = gate.tag(gate.mark_repeats(batch, firsts), duplicate_col=DUPLICATE).select(*gate.output_columns(("feed_file", "landed_at")))
         try:

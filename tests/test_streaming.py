@@ -130,3 +130,17 @@ def test_ids_of_a_micro_batch_are_kept(spark, scratch, monkeypatch):
     gate_stream.start_gate_stream(spark, landing + "/*", out, ckpt, ("alerts",)).awaitTermination()
     assert ["transaction_id", "ingest_seq"] in cached
     assert [a["transaction_id"] for a in gate_stream.read_alerts(spark, out).collect()] == ["b"]
+
+
+def test_earlier_arrivals_are_compared_without_a_join(spark, scratch, monkeypatch):
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    for i, d in enumerate(deliveries(spark)):
+        land(spark, landing, i, d)
+    kinds = []
+    join = type(spark.range(1)).join
+    monkeypatch.setattr(type(spark.range(1)), "join", lambda df, other, on=None, how=None: kinds.append(how) or join(df, other, on, how))
+    gate_stream.start_gate_stream(spark, landing + "/*", out, ckpt, ("ledger",)).awaitTermination()
+    # the rows and the stored arrivals are joined with the few repeated ids, nothing else is
+    assert kinds == ["left"] * 6
+    deltas = spark.read.parquet(os.path.join(out, "ledger_deltas")).collect()
+    assert sorted(r["transaction_id"] or "" for r in deltas) == ["", "a", "b", "d"]
